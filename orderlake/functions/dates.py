@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def _try_format(text: Column, shape: str, pattern: str) -> Column:
     # The shape guard keeps Spark's lenient patterns from accepting '2025-3-4'.
-    return F.when(text.rlike(shape), F.try_to_date(text, F.lit(pattern)))
+    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
 
 def parse_order_date(c: Column | str) -> Column:

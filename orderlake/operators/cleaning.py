@@ -148,6 +148,6 @@ def cross_format_duplicates(rows: DataFrame) -> DataFrame:
     )
 
 
-def cold_total(df: DataFrame) -> Column:
+def cold_total() -> Column:
     """The cold path's line total of a text row, computed whether or not it is kept."""
     return cold_quantity("quantity").cast("double") * cold_price("unit_price")

@@ -133,3 +133,30 @@ def alert_rate_by_day(valid: DataFrame, threshold: float = ALERT_THRESHOLD) -> D
         F.count(F.lit(1)).alias("valid_rows"),
         F.count_if(F.col("amount") > F.lit(float(threshold))).cast("long").alias("alerts"),
     )
+
+
+def hot_cold_disagreement(rows: DataFrame, csv_blank_is_missing: bool = True) -> DataFrame:
+    """Rows kept by only one path, or by both with different totals (NaN equals NaN).
+
+    Row-level expressions only: no join back to the input, so repeated rows stay
+    repeated exactly as often as they occur.
+    """
+    from orderlake.operators.cleaning import cold_total
+
+    amounts = coerce_amounts(rows, csv_blank_is_missing)
+    hot_kept = ~missing("order_id", csv_blank_is_missing) & ~_malformed()
+    hot_total = F.when(hot_kept, F.col("quantity_amount") * F.col("unit_price_amount"))
+    cold_kept = F.col("order_id").isNotNull() & F.col("product").isNotNull()
+    out = amounts.select(
+        "file_id",
+        "row_index",
+        "order_id",
+        hot_kept.alias("hot_kept"),
+        cold_kept.alias("cold_kept"),
+        hot_total.alias("hot_total"),
+        cold_total().alias("cold_total"),
+    )
+    differs = (F.col("hot_kept") != F.col("cold_kept")) | (
+        F.col("hot_kept") & ~F.col("hot_total").eqNullSafe(F.col("cold_total"))
+    )
+    return out.where(differs)

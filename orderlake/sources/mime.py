@@ -163,3 +163,48 @@ def decode_attachments(attachments: DataFrame) -> DataFrame:
 def attachment_rows(messages: DataFrame) -> DataFrame:
     """Decoded rows of every accepted attachment, in one pass over the messages."""
     return _map(messages.select("uid", "content"), _decode_message_rows, DECODED_ROW_SCHEMA)
+
+
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("uid", T.LongType()),
+        T.StructField("part_index", T.IntegerType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("ext", T.StringType()),
+        T.StructField("skip_reason", T.StringType()),
+        T.StructField("payload_length", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def _skip_reason(ext):
+    if ext is None:
+        return "no_filename"
+    if ext not in SUPPORTED_EXTENSIONS:
+        return "unsupported_type"
+    return None
+
+
+def _outcome_rows(batches):
+    for uid, _day, content in _messages(batches):
+        for index, _ctype, disp, name, part in decode.walk_parts(content):
+            if disp != "attachment":
+                continue
+            ext = decode.extension(name)
+            reason = _skip_reason(ext)
+            row = {"uid": uid, "part_index": index, "filename": name, "ext": ext, "skip_reason": reason,
+                   "payload_length": None, "n_rows": None, "error": None}
+            if reason is None:
+                payload = decode.part_payload(part)
+                _columns, rows, error = decode.decode_payload(ext, payload)
+                row.update(payload_length=len(payload), n_rows=len(rows), error=error)
+            yield row
+
+
+def attachment_outcomes(messages: DataFrame) -> DataFrame:
+    """One row per attachment part: its classification and, for accepted ones, the
+    payload length, decoded row count and decode error; one pass over the messages,
+    emitting no row data."""
+    return _map(messages.select("uid", "content"), _outcome_rows, OUTCOME_SCHEMA)
