@@ -248,3 +248,67 @@ def mail_to_revenue(
         return reports.revenue_timeline(reports.revenue_by_day(gold.empty_gold(spark)))
     published = gold.publish_gold_table(spark, location, database, table)
     return reports.revenue_timeline(reports.revenue_by_day(published))
+
+
+def parse_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    silver_root: str | None = None,
+    live_root: str | None = None,
+    alerts_root: str | None = None,
+) -> DataFrame:
+    """The event-driven parse: per arrival event, open each referenced raw message,
+    land its accepted attachments in silver, feed the live view and alerts, and count
+    attachments parsed, skipped and failed. A key naming no landed message counts as
+    failed; a redelivered event is counted again in full.
+
+    Messages are opened once however often they are referenced: the event records
+    are matched to messages on raw_key using narrow (uid, raw_key) columns, and only
+    the per-message counters travel back to the events."""
+    notifications = read_table(spark, data_dir, "arrival_events")
+    records = events.decode_arrival_events(notifications)
+    fetched = _fetched(spark, data_dir)
+    keyed = fetched.select("uid", raw_key("ingest_date", "uid").alias("key"))
+    referenced = records.select("key").distinct().join(keyed, "key").select("uid").distinct()
+    messages = fetched.join(referenced, "uid", "left_semi")
+
+    silver = write_silver(spark, messages, silver_root or scratch_path(spark, "silver"))
+    decoded = _decoded_from_silver(spark, silver)
+    valid = _valid_mail_rows(decoded)
+    live_log.write_batch(
+        spark, live_root or scratch_path(spark, "live_view"), 0, live.live_orders(valid, MAIL_ARRIVAL)
+    )
+    alerts = live.alert_messages(valid).select("uid", "part_index", "row_index", "order_id", "total", "message")
+    alerts.write.mode("append").parquet(alerts_root or scratch_path(spark, "alerts"))
+
+    per_message = (
+        mime.attachment_outcomes(messages)
+        .groupBy("uid")
+        .agg(
+            F.count_if(F.col("skip_reason").isNull() & F.col("error").isNull()).cast("long").alias("m_parsed"),
+            F.count_if(F.col("skip_reason").isNotNull()).cast("long").alias("m_skipped"),
+            F.count_if(F.col("error").isNotNull()).cast("long").alias("m_failed"),
+        )
+    )
+    per_key = keyed.join(per_message, "uid", "left")
+    counted = records.join(per_key, "key", "left").select(
+        "event_id",
+        F.coalesce("m_parsed", F.lit(0)).alias("parsed"),
+        F.coalesce("m_skipped", F.lit(0)).alias("skipped"),
+        F.when(F.col("uid").isNull(), F.lit(1)).otherwise(F.coalesce("m_failed", F.lit(0))).alias("failed"),
+    )
+    totals = counted.groupBy("event_id").agg(
+        F.sum("parsed").cast("long").alias("parsed"),
+        F.sum("skipped").cast("long").alias("skipped"),
+        F.sum("failed").cast("long").alias("failed"),
+    )
+    return (
+        notifications.select("event_id")
+        .join(totals, "event_id", "left")
+        .select(
+            "event_id",
+            F.coalesce("parsed", F.lit(0)).cast("long").alias("parsed"),
+            F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"),
+            F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
+        )
+    )
