@@ -89,3 +89,95 @@ def hot_cold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlake.operators import live
 
     return live.hot_cold_disagreement(_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above;
+# the tests compare each job with its statement. Dates are read only when the whole
+# text has the shape of the format, as the jobs do.
+_PARSED_DATE_SQL = """COALESCE(
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(order_date, '%Y-%m-%d')::DATE END,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN try_strptime(order_date, '%d/%m/%Y')::DATE END,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN try_strptime(order_date, '%m/%d/%Y')::DATE END)"""
+
+PARSE_ORDER_DATE_SQL = f"""
+SELECT file_id, row_index, order_date, {_PARSED_DATE_SQL} AS order_date_parsed,
+       COALESCE({_PARSED_DATE_SQL}, DATE '1970-01-01') AS order_date_clean
+FROM export_rows
+"""
+
+FILL_UNKNOWN_SQL = """
+SELECT file_id, row_index, COALESCE(category, 'Unknown') AS category, COALESCE(status, 'Unknown') AS status
+FROM export_rows
+"""
+
+DROP_INCOMPLETE_SQL = """
+SELECT file_id, row_index, order_id, product FROM export_rows
+WHERE order_id IS NOT NULL AND product IS NOT NULL
+"""
+
+REJECTED_ROWS_SQL = """
+SELECT file_id, row_index,
+       CASE WHEN order_id IS NULL THEN 'missing_order_id' ELSE 'missing_product' END AS reason,
+       order_id, product, order_date
+FROM export_rows WHERE order_id IS NULL OR product IS NULL
+"""
+
+DEDUPE_ORDERS_SQL = """
+SELECT order_id, ingest_date, file_id, row_index FROM export_rows
+WHERE order_id IS NOT NULL AND product IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_date DESC, file_id DESC, row_index DESC) = 1
+"""
+
+RECONCILE_ROWS_SQL = f"""
+SELECT order_id, customer_id, product, COALESCE(category, 'Unknown') AS category,
+       CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS quantity,
+       CASE WHEN regexp_full_match(unit_price, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(unit_price AS DOUBLE)
+            WHEN unit_price = 'NaN' THEN 'NaN'::DOUBLE END AS unit_price,
+       order_date, COALESCE(status, 'Unknown') AS status,
+       COALESCE({_PARSED_DATE_SQL}, DATE '1970-01-01') AS order_date_clean
+FROM export_rows
+WHERE order_id IS NOT NULL AND product IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_date DESC, file_id DESC, row_index DESC) = 1
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM export_rows)::BIGINT AS records_read,
+       (SELECT COUNT(*) FROM ({RECONCILE_ROWS_SQL}))::BIGINT AS records_kept
+"""
+
+DATE_FORMAT_PROFILE_SQL = """
+SELECT ext,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
+            WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                 AND try_strptime(order_date, '%d/%m/%Y') IS NOT NULL THEN 'dd/MM/yyyy'
+            WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                 AND try_strptime(order_date, '%m/%d/%Y') IS NOT NULL THEN 'MM/dd/yyyy'
+            ELSE 'default' END AS date_format,
+       COUNT(*)::BIGINT AS rows
+FROM export_rows GROUP BY ALL
+"""
+
+ORDER_INGEST_LAG_SQL = f"""
+SELECT (ingest_date - {_PARSED_DATE_SQL})::INTEGER AS lag_days, COUNT(*)::BIGINT AS rows
+FROM export_rows WHERE {_PARSED_DATE_SQL} IS NOT NULL GROUP BY ALL
+"""
+
+CROSS_FORMAT_DUPLICATES_SQL = """
+SELECT order_id, COUNT(DISTINCT ext)::INTEGER AS n_formats, COUNT(*)::BIGINT AS n_rows
+FROM export_rows WHERE order_id IS NOT NULL AND product IS NOT NULL
+GROUP BY order_id HAVING COUNT(DISTINCT ext) >= 2
+"""
+
+REVENUE_BY_DAY_ROWS_SQL = f"""
+SELECT order_date_clean, SUM(quantity * unit_price) AS revenue
+FROM ({RECONCILE_ROWS_SQL}) GROUP BY order_date_clean ORDER BY order_date_clean
+"""
+
+REVENUE_BY_CATEGORY_ROWS_SQL = f"""
+SELECT category, SUM(quantity * unit_price) AS revenue
+FROM ({RECONCILE_ROWS_SQL}) GROUP BY category
+"""

@@ -55,3 +55,37 @@ def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def live_gold_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose live total matches no rounded line total in gold."""
     return reports.live_gold_mismatch(read_table(spark, data_dir, "live_items"), _gold(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above;
+# the tests compare each report with its statement.
+REVENUE_BY_DAY_SQL = """
+SELECT order_date_clean, SUM(quantity * unit_price) AS revenue
+FROM gold_orders GROUP BY order_date_clean ORDER BY order_date_clean
+"""
+
+REVENUE_BY_CATEGORY_SQL = """
+SELECT category, SUM(quantity * unit_price) AS revenue
+FROM gold_orders GROUP BY category
+"""
+
+REVENUE_BY_DAY_CATEGORY_SQL = """
+SELECT order_date_clean, category, SUM(quantity * unit_price) AS revenue
+FROM gold_orders GROUP BY order_date_clean, category
+"""
+
+REVENUE_BY_CUSTOMER_SQL = """
+SELECT customer_id, COUNT(*)::BIGINT AS rows, SUM(quantity * unit_price) AS revenue
+FROM gold_orders GROUP BY customer_id
+"""
+
+GOLD_DUPLICATE_ORDERS_SQL = """
+WITH versions AS (
+    SELECT order_id, customer_id, product, category, quantity, unit_price, order_date, status,
+           order_date_clean, COUNT(*) AS n
+    FROM gold_orders
+    GROUP BY ALL
+)
+SELECT order_id, SUM(n)::BIGINT AS n_rows, COUNT(*)::BIGINT AS n_versions
+FROM versions GROUP BY order_id HAVING SUM(n) >= 2
+"""
