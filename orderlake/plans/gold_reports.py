@@ -89,3 +89,16 @@ WITH versions AS (
 SELECT order_id, SUM(n)::BIGINT AS n_rows, COUNT(*)::BIGINT AS n_versions
 FROM versions GROUP BY order_id HAVING SUM(n) >= 2
 """
+
+LIVE_GOLD_MISMATCH_SQL = """
+WITH totals AS (
+    SELECT order_id,
+           CASE WHEN quantity IS NOT NULL AND unit_price IS NOT NULL AND NOT isnan(unit_price)
+                THEN round_even(quantity * unit_price, 2)::DECIMAL(38, 2) END AS line_total
+    FROM gold_orders
+)
+SELECT l.order_id, l.total AS live_total, COUNT(*)::BIGINT AS gold_rows
+FROM live_items l JOIN totals t ON l.order_id = t.order_id
+GROUP BY l.order_id, l.total
+HAVING NOT COALESCE(bool_or(t.line_total = l.total), false)
+"""

@@ -125,3 +125,84 @@ def compact_live_log(
     live_log.compact(spark, log_root, out, arrival)
     return live_log.read_view(spark, out)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the hot-path jobs;
+# the tests compare each job with its statement. A cell is missing when null, or
+# empty in a CSV row; an amount column the file lacks counts as 0.0.
+def _hot_amount_sql(cell: str) -> str:
+    return f"""CASE
+        WHEN NOT COALESCE(list_contains(columns, '{cell}'), false) THEN 0.0::DOUBLE
+        WHEN {cell} IS NULL OR (ext = 'csv' AND {cell} = '') THEN NULL
+        WHEN regexp_full_match({cell}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST({cell} AS DOUBLE)
+        WHEN regexp_full_match(lower({cell}), '[+-]?nan') THEN 'NaN'::DOUBLE
+        WHEN regexp_full_match(lower({cell}), '[+]?inf(inity)?') THEN 'inf'::DOUBLE
+        WHEN regexp_full_match(lower({cell}), '-inf(inity)?') THEN '-inf'::DOUBLE
+    END"""
+
+
+def _bad_sql(x: str) -> str:
+    return f"({x} IS NULL OR isnan({x}) OR isinf({x}))"
+
+
+_HOT_CTES = f"""
+keyed AS (
+    SELECT * FROM export_rows WHERE NOT (order_id IS NULL OR (ext = 'csv' AND order_id = ''))
+),
+amounts AS (
+    SELECT *, {_hot_amount_sql('quantity')} AS quantity_amount,
+              {_hot_amount_sql('unit_price')} AS unit_price_amount
+    FROM keyed
+),
+valid AS (
+    SELECT file_id, row_index, ingest_date, order_id,
+           CASE WHEN COALESCE(list_contains(columns, 'status'), false)
+                     AND NOT (status IS NULL OR (ext = 'csv' AND status = ''))
+                THEN status ELSE 'unknown' END AS status,
+           quantity_amount * unit_price_amount AS amount,
+           round_even(quantity_amount * unit_price_amount, 2)::DECIMAL(38, 2) AS total
+    FROM amounts
+    WHERE NOT {_bad_sql('quantity_amount')} AND NOT {_bad_sql('unit_price_amount')}
+),
+latest AS (
+    SELECT order_id, status, total FROM valid
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_date DESC, file_id DESC, row_index DESC) = 1
+)"""
+
+LIVE_REQUIRE_KEY_SQL = f"WITH {_HOT_CTES} SELECT file_id, row_index, order_id FROM keyed"
+
+COERCE_AMOUNTS_SQL = f"WITH {_HOT_CTES} SELECT file_id, row_index, quantity_amount, unit_price_amount FROM amounts"
+
+LIVE_REJECT_MALFORMED_SQL = f"""WITH {_HOT_CTES}
+SELECT file_id, row_index, order_id,
+       CASE WHEN {_bad_sql('quantity_amount')} THEN 'quantity' ELSE 'unit_price' END AS reason,
+       quantity, unit_price
+FROM amounts WHERE {_bad_sql('quantity_amount')} OR {_bad_sql('unit_price_amount')}"""
+
+LIVE_PROJECTION_SQL = f"WITH {_HOT_CTES} SELECT file_id, row_index, order_id, status, amount, total FROM valid"
+
+HIGH_VALUE_ORDERS_SQL = f"WITH {_HOT_CTES} SELECT file_id, row_index, order_id, amount FROM valid WHERE amount > 1000.0"
+
+ALERT_MESSAGES_SQL = f"""WITH {_HOT_CTES}
+SELECT file_id, row_index, order_id, total,
+       'High-value order ' || order_id || ': $' || CAST(total AS VARCHAR) AS message
+FROM valid WHERE amount > 1000.0"""
+
+LIVE_ORDERS_SQL = f"WITH {_HOT_CTES} SELECT order_id, status, total FROM latest"
+
+UPDATE_LIVE_VIEW_SQL = f"""WITH {_HOT_CTES}
+SELECT COALESCE(n.order_id, o.order_id) AS order_id,
+       CASE WHEN n.order_id IS NOT NULL THEN n.status ELSE o.status END AS status,
+       CASE WHEN n.order_id IS NOT NULL THEN n.total ELSE o.total END AS total
+FROM latest n FULL OUTER JOIN live_items o ON n.order_id = o.order_id"""
+
+LIVE_CHANGES_SQL = f"""WITH {_HOT_CTES}
+SELECT n.order_id, CASE WHEN o.order_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       n.status, n.total, o.status AS old_status, o.total AS old_total
+FROM latest n LEFT JOIN live_items o ON n.order_id = o.order_id
+WHERE o.order_id IS NULL OR n.status IS DISTINCT FROM o.status OR n.total IS DISTINCT FROM o.total"""
+
+ALERT_RATE_BY_DAY_SQL = f"""WITH {_HOT_CTES}
+SELECT ingest_date, COUNT(*)::BIGINT AS valid_rows, COUNT_IF(amount > 1000.0)::BIGINT AS alerts
+FROM valid GROUP BY ingest_date"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from orderlake.plans import export_rows, gold_reports
+from orderlake.plans import export_rows, gold_reports, live_view
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -27,6 +27,17 @@ CASES = [
     (export_rows.cross_format_duplicates, export_rows.CROSS_FORMAT_DUPLICATES_SQL),
     (export_rows.revenue_by_day_rows, export_rows.REVENUE_BY_DAY_ROWS_SQL),
     (export_rows.revenue_by_category_rows, export_rows.REVENUE_BY_CATEGORY_ROWS_SQL),
+    (gold_reports.live_gold_mismatch, gold_reports.LIVE_GOLD_MISMATCH_SQL),
+    (live_view.live_require_key, live_view.LIVE_REQUIRE_KEY_SQL),
+    (live_view.coerce_amounts, live_view.COERCE_AMOUNTS_SQL),
+    (live_view.live_reject_malformed, live_view.LIVE_REJECT_MALFORMED_SQL),
+    (live_view.live_projection, live_view.LIVE_PROJECTION_SQL),
+    (live_view.high_value_orders, live_view.HIGH_VALUE_ORDERS_SQL),
+    (live_view.alert_messages, live_view.ALERT_MESSAGES_SQL),
+    (live_view.live_orders, live_view.LIVE_ORDERS_SQL),
+    (live_view.update_live_view, live_view.UPDATE_LIVE_VIEW_SQL),
+    (live_view.live_changes, live_view.LIVE_CHANGES_SQL),
+    (live_view.alert_rate_by_day, live_view.ALERT_RATE_BY_DAY_SQL),
 ]
 
 
