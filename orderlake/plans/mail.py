@@ -312,3 +312,49 @@ def parse_arrivals(
             F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the mailbox jobs at
+# checkpoint 0; the tests compare each job with its statement.
+_RAW_KEY_SQL = "'raw/' || strftime(ingest_date, '%Y/%m/%d') || '/' || CAST(uid AS VARCHAR) || '.eml'"
+
+INGEST_INCREMENTAL_SQL = """
+SELECT uid, ingest_date, content, content IS NOT NULL AS fetched FROM mailbox_messages WHERE uid > 0
+"""
+
+INGEST_COUNTS_SQL = """
+SELECT COUNT_IF(content IS NOT NULL)::BIGINT AS processed, COUNT_IF(content IS NULL)::BIGINT AS failed
+FROM mailbox_messages WHERE uid > 0
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT COALESCE(MAX(uid) FILTER (WHERE content IS NOT NULL), 0)::BIGINT AS last_uid_new
+FROM mailbox_messages WHERE uid > 0
+"""
+
+LAND_RAW_SQL = f"""
+SELECT uid, ingest_date, {_RAW_KEY_SQL} AS raw_key, content FROM mailbox_messages WHERE content IS NOT NULL
+"""
+
+POLL_MAILBOX_SQL = f"""
+SELECT uid, ingest_date, {_RAW_KEY_SQL} AS raw_key, content IS NOT NULL AS landed FROM mailbox_messages WHERE uid > 0
+"""
+
+DECODE_ARRIVAL_EVENTS_SQL = """
+WITH records AS (
+    SELECT event_id, body,
+           unnest(range(COALESCE(json_array_length(json_extract(body, '$.Records')), 0)::BIGINT)) AS i
+    FROM arrival_events
+)
+SELECT event_id, i::INTEGER AS record_index,
+       json_extract_string(body, '$.Records[' || i || '].s3.bucket.name') AS bucket,
+       url_decode(replace(json_extract_string(body, '$.Records[' || i || '].s3.object.key'), '+', ' ')) AS key
+FROM records
+"""
+
+UNMATCHED_ARRIVAL_KEYS_SQL = f"""
+SELECT event_id, record_index, key FROM ({DECODE_ARRIVAL_EVENTS_SQL}) r
+WHERE NOT EXISTS (
+    SELECT 1 FROM mailbox_messages m WHERE m.content IS NOT NULL AND {_RAW_KEY_SQL.replace('ingest_date', 'm.ingest_date').replace('uid', 'm.uid')} = r.key
+)
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from orderlake.plans import export_rows, gold_reports, live_view
+from orderlake.plans import export_rows, gold_reports, live_view, mail
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -38,6 +38,13 @@ CASES = [
     (live_view.update_live_view, live_view.UPDATE_LIVE_VIEW_SQL),
     (live_view.live_changes, live_view.LIVE_CHANGES_SQL),
     (live_view.alert_rate_by_day, live_view.ALERT_RATE_BY_DAY_SQL),
+    (mail.ingest_incremental, mail.INGEST_INCREMENTAL_SQL),
+    (mail.ingest_counts, mail.INGEST_COUNTS_SQL),
+    (mail.high_water_mark, mail.HIGH_WATER_MARK_SQL),
+    (mail.land_raw, mail.LAND_RAW_SQL),
+    (mail.poll_mailbox, mail.POLL_MAILBOX_SQL),
+    (mail.decode_arrival_events, mail.DECODE_ARRIVAL_EVENTS_SQL),
+    (mail.unmatched_arrival_keys, mail.UNMATCHED_ARRIVAL_KEYS_SQL),
 ]
 
 
