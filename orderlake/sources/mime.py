@@ -111,8 +111,23 @@ def _decode_message_rows(batches):
                 yield from _decoded_rows(uid, index, decode.extension(name), decode.part_payload(part))
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread messages over all cores when the scan gives fewer partitions than that.
+
+    Parquet splits by row group, so one large file of few row groups would leave
+    the MIME walk to a few Python workers. A large input already has many
+    partitions and is left as it is, so message bytes are shuffled only for
+    inputs that are small in partitions."""
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "uid")
+
+
 def _map(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
-    return df.mapInArrow(lambda it: _batched(fn(it), schema), schema)
+    return spread(df).mapInArrow(lambda it: _batched(fn(it), schema), schema)
 
 
 def explode_mime_parts(messages: DataFrame) -> DataFrame:
