@@ -105,9 +105,12 @@ def dedupe_orders(df: DataFrame, arrival: Sequence[str] = EXPORT_ARRIVAL) -> Dat
 
 def reconcile_counts(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """records_read and records_kept of one cleaning run, 0 on empty input."""
-    read = rows.agg(F.count(F.lit(1)).alias("records_read"))
-    kept_n = kept.agg(F.count(F.lit(1)).alias("records_kept"))
-    return read.crossJoin(kept_n)
+    read = rows.select(F.lit(1).alias("_read"), F.lit(0).alias("_kept"))
+    kept_n = kept.select(F.lit(0).alias("_read"), F.lit(1).alias("_kept"))
+    return read.unionByName(kept_n).agg(
+        F.coalesce(F.sum("_read"), F.lit(0)).cast("long").alias("records_read"),
+        F.coalesce(F.sum("_kept"), F.lit(0)).cast("long").alias("records_kept"),
+    )
 
 
 def date_format_profile(rows: DataFrame) -> DataFrame:

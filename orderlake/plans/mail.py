@@ -153,14 +153,16 @@ def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attachments parsed, skipped and failed over the whole mailbox; unreadable
     messages count as failed."""
     messages = _messages(spark, data_dir)
-    outcomes = mime.attachment_outcomes(messages.where(F.col("content").isNotNull())).agg(
-        F.count_if(F.col("skip_reason").isNull() & F.col("error").isNull()).cast("long").alias("parsed"),
-        F.count_if(F.col("skip_reason").isNotNull()).cast("long").alias("skipped"),
-        F.count_if(F.col("error").isNotNull()).cast("long").alias("_failed"),
+    outcomes = mime.attachment_outcomes(messages.where(F.col("content").isNotNull())).select(
+        (F.col("skip_reason").isNull() & F.col("error").isNull()).cast("long").alias("_parsed"),
+        F.col("skip_reason").isNotNull().cast("long").alias("_skipped"),
+        F.col("error").isNotNull().cast("long").alias("_failed"),
     )
-    unreadable = messages.agg(F.count_if(F.col("content").isNull()).cast("long").alias("_unreadable"))
-    return outcomes.crossJoin(unreadable).select(
-        "parsed", "skipped", (F.col("_failed") + F.col("_unreadable")).alias("failed")
+    unreadable = messages.where(F.col("content").isNull()).select(
+        F.lit(0).cast("long").alias("_parsed"), F.lit(0).cast("long").alias("_skipped"), F.lit(1).cast("long").alias("_failed")
+    )
+    return outcomes.unionByName(unreadable).agg(
+        *[F.coalesce(F.sum(f"_{c}"), F.lit(0)).cast("long").alias(c) for c in ("parsed", "skipped", "failed")]
     )
 
 
