@@ -217,20 +217,14 @@ def mail_to_gold(
     copy of each order, write gold by date and publish it."""
     silver = write_silver(spark, _fetched(spark, data_dir), silver_root or scratch_path(spark, "silver"))
     rows = _decoded_from_silver(spark, silver)
-    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
-    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite")
-    if not location or not _exists(spark, location):
+    if cleaning.drop_incomplete(rows).isEmpty():
         return gold.empty_gold(spark)
+    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
+    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite", check_empty=False)
     gold.publish_gold_table(spark, location, database, table)
     return gold.read_gold(spark, location)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from orderlake.storage import path_exists
-
-    return path_exists(spark, path)
-
-
 def mail_to_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -244,10 +238,10 @@ def mail_to_revenue(
     raw = mail.land_raw(spark, _messages(spark, data_dir), raw_root or scratch_path(spark, "raw"))
     silver = write_silver(spark, raw, silver_root or scratch_path(spark, "silver"))
     rows = _decoded_from_silver(spark, silver)
-    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
-    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite")
-    if not _exists(spark, location):
+    if cleaning.drop_incomplete(rows).isEmpty():
         return reports.revenue_timeline(reports.revenue_by_day(gold.empty_gold(spark)))
+    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
+    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite", check_empty=False)
     published = gold.publish_gold_table(spark, location, database, table)
     return reports.revenue_timeline(reports.revenue_by_day(published))
 
