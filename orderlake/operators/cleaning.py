@@ -47,8 +47,14 @@ def fill_unknown(df: DataFrame, fields: Sequence[str] = FILL_FIELDS, value: str
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Keep rows whose order_id and product are both present (empty counts as present)."""
-    return df.na.drop(how="any", subset=list(required))
+    """Keep rows whose order_id and product are both present (empty counts as present).
+
+    Written as plain not-null predicates, which reach the Parquet scan as pushed
+    filters (``na.drop`` plans as an expression the scan cannot use)."""
+    keep = F.lit(True)
+    for name in required:
+        keep = keep & F.col(name).isNotNull()
+    return df.where(keep)
 
 
 def rejected_rows(df: DataFrame) -> DataFrame:
