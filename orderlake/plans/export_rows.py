@@ -181,3 +181,34 @@ REVENUE_BY_CATEGORY_ROWS_SQL = f"""
 SELECT category, SUM(quantity * unit_price) AS revenue
 FROM ({RECONCILE_ROWS_SQL}) GROUP BY category
 """
+
+
+def _hot_cold_sql() -> str:
+    from orderlake.plans.live_view import _bad_sql, _hot_amount_sql
+
+    cold_quantity = "CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END"
+    cold_price = (
+        "CASE WHEN regexp_full_match(unit_price, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(unit_price AS DOUBLE) "
+        "WHEN unit_price = 'NaN' THEN 'NaN'::DOUBLE END"
+    )
+    return f"""
+WITH amounts AS (
+    SELECT file_id, row_index, order_id,
+           NOT (order_id IS NULL OR (ext = 'csv' AND order_id = '')) AS keyed,
+           {_hot_amount_sql('quantity')} AS qa, {_hot_amount_sql('unit_price')} AS pa,
+           ({cold_quantity}) * ({cold_price}) AS cold_total,
+           order_id IS NOT NULL AND product IS NOT NULL AS cold_kept
+    FROM export_rows
+),
+flagged AS (
+    SELECT *, keyed AND NOT {_bad_sql('qa')} AND NOT {_bad_sql('pa')} AS hot_kept FROM amounts
+)
+SELECT file_id, row_index, order_id, hot_kept, cold_kept,
+       CASE WHEN hot_kept THEN qa * pa END AS hot_total, cold_total
+FROM flagged
+WHERE hot_kept <> cold_kept
+   OR (hot_kept AND cold_kept AND (CASE WHEN hot_kept THEN qa * pa END) IS DISTINCT FROM cold_total)
+"""
+
+
+HOT_COLD_DISAGREEMENT_SQL = _hot_cold_sql()

@@ -27,6 +27,7 @@ CASES = [
     (export_rows.cross_format_duplicates, export_rows.CROSS_FORMAT_DUPLICATES_SQL),
     (export_rows.revenue_by_day_rows, export_rows.REVENUE_BY_DAY_ROWS_SQL),
     (export_rows.revenue_by_category_rows, export_rows.REVENUE_BY_CATEGORY_ROWS_SQL),
+    (export_rows.hot_cold_disagreement, export_rows.HOT_COLD_DISAGREEMENT_SQL),
     (gold_reports.live_gold_mismatch, gold_reports.LIVE_GOLD_MISMATCH_SQL),
     (live_view.live_require_key, live_view.LIVE_REQUIRE_KEY_SQL),
     (live_view.coerce_amounts, live_view.COERCE_AMOUNTS_SQL),
