@@ -12,6 +12,7 @@ from orderlake.streaming.jobs import (
     arrival_event_stream,
     attachment_stream,
     live_order_stream,
+    publish_gold_log,
     raw_landing_stream,
     read_stream,
     reconcile_stream,
@@ -25,6 +26,7 @@ __all__ = [
     "arrival_event_stream",
     "attachment_stream",
     "live_order_stream",
+    "publish_gold_log",
     "raw_landing_stream",
     "read_batch_log",
     "read_gold_log",

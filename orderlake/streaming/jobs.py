@@ -203,25 +203,32 @@ def reconcile_stream(
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep gold current: per micro-batch the orders whose latest complete row
-    changed are written, partitioned by order_date_clean, to that batch's folder of
-    the gold change log. ``views.read_gold_log`` gives current gold; publishing it
-    to a fresh folder (``plans.gold.write_gold``) leaves no stale copy of an order
-    that changed date."""
+    changed are written to that batch's folder of the gold change log.
+    ``views.read_gold_log`` gives current gold at any time; ``publish_gold_log``
+    writes it, partitioned by order_date_clean, to a fresh folder, so an order that
+    changed date leaves no stale copy behind.
+
+    The log folders are not split by date: a micro-batch touches many dates with
+    few rows each, and date folders per batch would multiply small files."""
     carry = [c for c in GOLD_COLUMNS if c != "order_id"]
     latest = _latest_in_state(_cleaned(rows, arrival), arrival, carry)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(*GOLD_COLUMNS, *arrival)
-            .write.mode("overwrite")
-            .partitionBy("order_date_clean")
-            .parquet(batch_path(log_root, batch_id))
-        )
+        batch.select(*GOLD_COLUMNS, *arrival).write.mode("overwrite").parquet(batch_path(log_root, batch_id))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger, name)
 
 
+def publish_gold_log(spark: SparkSession, log_root: str, gold_root: str, arrival: Sequence[str] = EXPORT_ARRIVAL) -> str:
+    """Write current gold from the change log to ``gold_root`` (a folder that must not
+    exist yet), partitioned by order_date_clean; returns the folder holding gold."""
+    from orderlake.plans import gold
+    from orderlake.streaming.views import read_gold_log
+
+    return gold.write_gold(spark, read_gold_log(spark, log_root, arrival), gold_root, "append")
+
+
 # Kind of a revenue term: null (adds nothing), a number, or NaN (makes the day NaN).
 _NULL_TERM, _NUMBER_TERM, _NAN_TERM = 0, 1, 2
 _AMOUNT = T.DecimalType(38, 10)
@@ -348,6 +355,7 @@ __all__ = [
     "live_order_stream",
     "raw_landing_stream",
     "read_stream",
+    "publish_gold_log",
     "reconcile_stream",
     "revenue_by_day_stream",
     "run_available",
