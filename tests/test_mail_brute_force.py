@@ -149,3 +149,28 @@ def test_parse_arrivals(spark, data_root):
         want.append((event_id, *totals))
     got = mail.parse_arrivals(spark, data_dir)
     assert rows_of(tuple(x) for x in got.collect()) == rows_of(want)
+
+
+def test_silver_and_failures(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    messages = pq.read_table(os.path.join(data_dir, "mailbox_messages.parquet")).to_pydict()
+    stored, failed, holders = {}, set(), {}
+    for uid, day, content in zip(messages["uid"], messages["ingest_date"], messages["content"]):
+        if content is None:
+            continue
+        for index, _t, disp, name, part in decode.walk_parts(content):
+            if not decode.is_accepted(disp, name):
+                continue
+            ext = decode.extension(name)
+            payload = decode.part_payload(part)
+            stored[(uid, index)] = len(payload)
+            key = f"silver/{ext}/{day:%Y/%m/%d}/{name}"
+            holders.setdefault(key, set()).add((uid, index))
+            if decode.decode_payload(ext, payload)[2] is not None:
+                failed.add((uid, index))
+    landed = mail.land_silver(spark, data_dir).collect()
+    assert {(r.uid, r.part_index): r.payload_length for r in landed} == stored
+    assert {(r.uid, r.part_index) for r in mail.failed_attachments(spark, data_dir).collect()} == failed
+    collisions = {r.silver_key: (r.n_attachments, list(r.uids)) for r in mail.silver_name_collisions(spark, data_dir).collect()}
+    want = {k: (len(v), sorted({uid for uid, _ in v})) for k, v in holders.items() if len(v) >= 2}
+    assert collisions == want
