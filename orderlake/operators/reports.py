@@ -7,7 +7,7 @@ what Spark's ``sum`` does. Cancelled orders count; there is no tax or currency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import line_total, round_total
@@ -58,19 +58,29 @@ def gold_duplicate_orders(gold: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_day(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Stored rows and a HyperLogLog++ estimate of distinct customers per day."""
+def _distinct_estimate(column: str, lg_k: int) -> Column:
+    """A DataSketches HLL estimate of distinct non-null values.
+
+    Small sets stay in the sketch's exact coupon list, so a day with a dozen
+    customers is counted as a dozen; large sets have a relative standard error of
+    about 1.04 / sqrt(2 ** lg_k) (0.8% at the default). Sketches merge map-side, so
+    a hot customer or order costs no more than any other."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_distinct_customers_by_day(gold: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Stored rows and an estimate of distinct customers per day."""
     return gold.groupBy("order_date_clean").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est"),
+        _distinct_estimate("customer_id", lg_k).alias("customers_est"),
     )
 
 
-def approx_distinct_orders_by_day(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Stored rows and a HyperLogLog++ estimate of distinct orders per day."""
+def approx_distinct_orders_by_day(gold: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Stored rows and an estimate of distinct orders per day."""
     return gold.groupBy("order_date_clean").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_est"),
+        _distinct_estimate("order_id", lg_k).alias("orders_est"),
     )
 
 
