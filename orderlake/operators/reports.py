@@ -43,6 +43,13 @@ def revenue_by_customer(gold: DataFrame) -> DataFrame:
     return gold.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"), _revenue())
 
 
+def orders_by_status(gold: DataFrame) -> DataFrame:
+    """Stored rows and revenue per exact status text, so revenue held by cancelled,
+    legacy (``nan``, ``None``) and ``Unknown`` statuses is visible; the partial
+    aggregate is combined map-side, so a dominant status costs one row per task."""
+    return gold.groupBy("status").agg(F.count(F.lit(1)).alias("rows"), _revenue())
+
+
 def gold_duplicate_orders(gold: DataFrame) -> DataFrame:
     """Orders stored more than once, with their number of distinct versions.
 

@@ -32,6 +32,11 @@ def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_customer(_gold(spark, data_dir))
 
 
+def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows and revenue per status."""
+    return reports.orders_by_status(_gold(spark, data_dir))
+
+
 def gold_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders stored more than once, exact repeats told from differing versions."""
     return reports.gold_duplicate_orders(_gold(spark, data_dir))
@@ -79,6 +84,11 @@ SELECT customer_id, COUNT(*)::BIGINT AS rows, SUM(quantity * unit_price) AS reve
 FROM gold_orders GROUP BY customer_id
 """
 
+ORDERS_BY_STATUS_SQL = """
+SELECT status, COUNT(*)::BIGINT AS rows, SUM(quantity * unit_price) AS revenue
+FROM gold_orders GROUP BY status
+"""
+
 GOLD_DUPLICATE_ORDERS_SQL = """
 WITH versions AS (
     SELECT order_id, customer_id, product, category, quantity, unit_price, order_date, status,

@@ -166,6 +166,23 @@ def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attachment_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted attachments per format and ingest day: how many arrived, how many
+    failed to decode, the failure rate and the rows decoded, to spot a day on which
+    one sender's exports broke. Only counters leave the decoding tasks, and the
+    aggregate is combined map-side, so a hot day is no heavier than any other."""
+    accepted = mime.attachment_outcomes(_fetched(spark, data_dir)).where(F.col("skip_reason").isNull())
+    return (
+        accepted.groupBy("ext", "ingest_date")
+        .agg(
+            F.count(F.lit(1)).alias("attachments"),
+            F.count_if(F.col("error").isNotNull()).cast("long").alias("failed"),
+            F.coalesce(F.sum(F.when(F.col("error").isNull(), F.col("n_rows"))), F.lit(0)).cast("long").alias("rows"),
+        )
+        .withColumn("failure_rate", F.col("failed") / F.col("attachments"))
+    )
+
+
 def failed_attachments(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Accepted attachments that land in silver but do not decode, quarantined."""
     failed = (

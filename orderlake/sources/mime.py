@@ -183,6 +183,7 @@ def attachment_rows(messages: DataFrame) -> DataFrame:
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("uid", T.LongType()),
+        T.StructField("ingest_date", T.DateType()),
         T.StructField("part_index", T.IntegerType()),
         T.StructField("filename", T.StringType()),
         T.StructField("ext", T.StringType()),
@@ -203,13 +204,13 @@ def _skip_reason(ext):
 
 
 def _outcome_rows(batches):
-    for uid, _day, content in _messages(batches):
+    for uid, day, content in _messages(batches):
         for index, _ctype, disp, name, part in decode.walk_parts(content):
             if disp != "attachment":
                 continue
             ext = decode.extension(name)
             reason = _skip_reason(ext)
-            row = {"uid": uid, "part_index": index, "filename": name, "ext": ext, "skip_reason": reason,
+            row = {"uid": uid, "ingest_date": day, "part_index": index, "filename": name, "ext": ext, "skip_reason": reason,
                    "payload_length": None, "n_rows": None, "error": None}
             if reason is None:
                 payload = decode.part_payload(part)
@@ -219,7 +220,7 @@ def _outcome_rows(batches):
 
 
 def attachment_outcomes(messages: DataFrame) -> DataFrame:
-    """One row per attachment part: its classification and, for accepted ones, the
-    payload length, decoded row count and decode error; one pass over the messages,
-    emitting no row data."""
-    return _map(messages.select("uid", "content"), _outcome_rows, OUTCOME_SCHEMA)
+    """One row per attachment part: its message's uid and ingest_date, its
+    classification and, for accepted ones, the payload length, decoded row count and
+    decode error; one pass over the messages, emitting no row data."""
+    return _map(messages.select("uid", "ingest_date", "content"), _outcome_rows, OUTCOME_SCHEMA)

@@ -174,3 +174,25 @@ def test_silver_and_failures(spark, data_root):
     collisions = {r.silver_key: (r.n_attachments, list(r.uids)) for r in mail.silver_name_collisions(spark, data_dir).collect()}
     want = {k: (len(v), sorted({uid for uid, _ in v})) for k, v in holders.items() if len(v) >= 2}
     assert collisions == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_attachment_format_mix(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    messages = pq.read_table(os.path.join(data_dir, "mailbox_messages.parquet")).to_pydict()
+    want = {}
+    for uid, day, content in zip(messages["uid"], messages["ingest_date"], messages["content"]):
+        if content is None:
+            continue
+        for _index, _t, disp, name, part in decode.walk_parts(content):
+            if not decode.is_accepted(disp, name):
+                continue
+            ext = decode.extension(name)
+            _columns, rows, error = decode.decode_payload(ext, decode.part_payload(part))
+            n, failed, decoded = want.get((ext, day), (0, 0, 0))
+            want[(ext, day)] = (n + 1, failed + (error is not None), decoded + (len(rows) if error is None else 0))
+    got = {
+        (r.ext, r.ingest_date): (r.attachments, r.failed, r.rows, r.failure_rate)
+        for r in mail.attachment_format_mix(spark, data_dir).collect()
+    }
+    assert got == {k: (n, f, d, f / n) for k, (n, f, d) in want.items()}
