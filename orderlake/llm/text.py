@@ -20,6 +20,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_NOT_LETTERS = np.arange(256) < 128
+_NOT_LETTERS[[c for c in range(128) if chr(c).isalnum()]] = False
 
 
 class Words(NamedTuple):
@@ -76,8 +78,11 @@ def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iter
             yield batch.slice(at, min(end - at, 1 << 15))
 
 
-def words(texts: pa.Array) -> Words:
-    """Find and hash every word of a text column; null counts as empty."""
+def words(texts: pa.Array, bare: bool = False) -> Words:
+    """Find and hash every word of a text column; null counts as empty.
+
+    ``bare`` words are runs of letters and digits, with every character beyond ASCII.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -87,7 +92,7 @@ def words(texts: pa.Array) -> Words:
         none = np.zeros(0, np.int64)
         return Words(len(texts), none, none, none, np.zeros(0, np.uint64), raw)
     gap = np.ones(len(raw) + 1, bool)
-    gap[:-1] = _SPACE[raw]
+    gap[:-1] = (_NOT_LETTERS if bare else _SPACE)[raw]
     first = ~gap[:-1]
     first[1:] &= gap[:-2]
     cut = bounds[:-1][bounds[:-1] < len(raw)]
