@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
+from orderlake.llm.tables import written
 
 SIMILARITY = 0.8
 #: Similar windows differ in about ten bits; short items scatter most.
@@ -181,3 +182,9 @@ def benchmark_passages(
 def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
     return benchmark_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, in which no benchmark item was found."""
+    leaks = benchmark_passages(docs, benchmark, id_col, text_col).select(id_col).distinct()
+    return docs.join(written(leaks, "leaks"), id_col, "left_anti").select(docs.columns)

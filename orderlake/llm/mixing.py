@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -113,7 +113,7 @@ def _edges(sized: DataFrame, parts: list[tuple[str, int]], seed: int) -> DataFra
 
 def mix(
     docs: DataFrame,
-    sources: F.Column,
+    sources: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
     weights: tuple[float, ...] | dict = WEIGHTS,
@@ -174,3 +174,10 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed, sources = mix(spark.read.parquet(f"{data_dir}/documents.parquet"), F.array("source"))
     one = mixed.withColumn("source", F.col("sources")[0])
     return one.join(F.broadcast(sources), one.source.eqNullSafe(sources.source)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(docs: DataFrame, sources: Column, id_col: str = "doc_id", text_col: str = "text", weights: tuple[float, ...] | dict = WEIGHTS, total: int | None = None) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``taken``: their words in the mix, repeats counted."""
+    mixed, _ = mix(docs, sources, id_col, text_col, weights, total)
+    taken = mixed.filter("taken > 0").groupBy(id_col).agg(F.max("taken").alias("taken"))
+    return docs.drop("taken").join(taken, id_col).select(*docs.drop("taken").columns, "taken")

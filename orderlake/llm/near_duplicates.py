@@ -188,3 +188,10 @@ def _across(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs``, unchanged, with only the smallest id of each class of near duplicates."""
+    classes = near_duplicates(docs, id_col, text_col, similarity)
+    spare = classes.filter(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
+    return docs.join(written(spare, "spare"), id_col, "left_anti").select(docs.columns)

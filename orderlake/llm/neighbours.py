@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import written
@@ -149,7 +149,7 @@ def _in_leaves(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbours(
     vectors: DataFrame,
-    queries: F.Column,
+    queries: Column,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = NEIGHBOURS,

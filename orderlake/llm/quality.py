@@ -195,3 +195,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return score_documents(docs, train(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", meta_cols: tuple[str, ...] = ("source", "lang"), keep: float = KEEP) -> DataFrame:
+    """The rows of ``docs``, unchanged, that the trained classifiers keep."""
+    model = train(docs, labels, id_col, text_col, meta_cols)
+    if model is None:
+        return docs
+    columns = [text_col, *meta_cols]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.pieces(batch, text_col):
+                read = pa.RecordBatch.from_arrays([part.column(c) for c in columns], names=["text", *meta_cols])
+                yield part.filter(pa.array(model.score(*features(read, list(meta_cols)))[2] >= keep))
+
+    return docs.mapInArrow(run, docs.schema)
