@@ -22,6 +22,8 @@ from orderlake.llm.tables import linked_sets, written
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share no band with a probability of 0.00015.
 BANDS, ROWS = 48, 8
+#: Texts of one bucket that meet others in a task at a time.
+BLOCK = 1000
 
 _FIRST_SLAB = 0.125
 _SIGNS = "id long, words long, same_a long, same_b long, bands array<long>"
@@ -155,10 +157,9 @@ def near_duplicates(
     links = written(_links(pairs, bodies, similarity), "links")
     sets = linked_sets(links)
 
-    rest = written(_across(buckets, sets), "across")
-    if not rest.isEmpty():
-        more = written(_links(rest, bodies, similarity), "links")
-        sets = linked_sets(links.union(more))
+    across = written(_across(buckets, sets, bodies, similarity), "across")
+    if not across.isEmpty():
+        sets = linked_sets(links.select("a", "b").union(across))
     classes = (
         exact.join(sets.select(F.col("node").alias("rep"), "root"), "rep", "left")
         .select("id", F.coalesce("root", "rep").alias("class_id"), "copies")
@@ -167,22 +168,70 @@ def near_duplicates(
     return classes.union(alone).select(F.col("id").alias(id_col), "class_id", "copies")
 
 
-def _across(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different sets: those outside its main set, with all others."""
-    placed = buckets.join(sets.select(F.col("node").alias("rep"), "root"), "rep", "left").select("band", "rep", "leader", F.coalesce("root", "rep").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("band")
-    placed = written(placed.join(mixed, "band", "left_semi"), "mixed")
-    main = (
-        placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
+def _within(rows: list[tuple[int, int, bool, str]], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links of the marked rows (rep, root, marked, text) with one similar row of each other set."""
+    rep, root, marked, texts = (np.array(c) if i < 3 else pa.array(c, pa.string()) for i, c in enumerate(zip(*rows)))
+    key, weight = tx.bags(*tx.shingles(tx.words(texts)))
+    row = (key >> np.uint64(48)).astype(np.int64)
+    known, at = np.unique(key & np.uint64((1 << 48) - 1), return_inverse=True)
+    total = np.bincount(row, weight, len(rows))
+    starts = np.searchsorted(row, np.arange(len(rows) + 1))
+    own = np.zeros(len(known))
+    for x in np.flatnonzero(marked):
+        mine = slice(starts[x], starts[x + 1])
+        own[at[mine]] = weight[mine]
+        both = np.bincount(row, np.minimum(own[at], weight), len(rows))
+        own[at[mine]] = 0
+        near = np.flatnonzero((both >= similarity * (total + total[x] - both) - 1e-9) & (root != root[x]))
+        for y in near[np.unique(root[near], return_index=True)[1]]:
+            yield int(rep[x]), int(rep[y])
+
+
+def _buckets(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, rows = None, []
+
+        def links() -> pa.RecordBatch:
+            found = list(_within(rows, similarity)) if rows else []
+            a, b = zip(*found) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            for key, *row in zip(*(batch.column(c).to_pylist() for c in ("part", "rep", "root", "outside", "text"))):
+                if key != now:
+                    yield links()
+                    now, rows = key, []
+                rows.append(tuple(row))
+        yield links()
+
+    return run
+
+
+def _across(buckets: DataFrame, sets: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Links between different sets in a bucket: texts outside its main set against all others.
+
+    Members of a bucket meet in one task, which compares them there, so that only links
+    become rows. A bucket of many members is cut into blocks that meet two by two. Buckets
+    with the same members are looked at once; in those of two, the leader was compared.
+    """
+    placed = written(
+        buckets.join(sets.select(F.col("node").alias("rep"), "root"), "rep", "left").select("band", "rep", F.coalesce("root", "rep").alias("root")), "placed"
+    )
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("members"))
+    mixed = (
+        sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum("members").alias("members"), F.count("*").alias("sets"), F.max(F.struct("n", "root"))["root"].alias("main"))
+        .filter("sets > 1 AND n > 2")
+        .groupBy("members", "n").agg(F.min(F.struct("band", "main")).alias("x")).select("n", "x.*")
     )
-    outside = placed.join(main, "band").filter("root <> main").select("band", F.col("rep").alias("one"), F.col("root").alias("one_root"))
-    return (
-        outside.join(placed, "band")
-        .filter("root <> one_root AND one <> leader AND rep <> leader")
-        .select(F.least("one", "rep").alias("a"), F.greatest("one", "rep").alias("b"))
-        .distinct()
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = (
+        placed.join(mixed, "band")
+        .withColumn("block", F.pmod(F.xxhash64("rep"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "rep", "root", (F.col("root") != F.col("main")).alias("outside"))
     )
+    met = rows.join(bodies.withColumnRenamed("id", "rep"), "rep").select("part", "rep", "root", "outside", "text")
+    return met.repartition("part").sortWithinPartitions("part").mapInArrow(_buckets(similarity), "a long, b long")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
