@@ -133,8 +133,8 @@ def near_duplicates(
     that are null or have no words stand alone; those of fewer than five words match as a
     whole. Repeated ids and null ids keep their rows, and rows without an id stand alone.
 
-    Equal texts are folded into one first. In each bucket of a band one member, picked
-    anew per band, is compared with the others, and the sets found are joined. Whatever
+    Equal texts are folded into one first. In each bucket of a band one member, the first
+    in a random order, is compared with the others, and the sets found are joined. Whatever
     still shares a bucket across two sets is then compared in full, so no link is lost to
     the shortcut, and a large group of copies never turns into all of its pairs.
     """
@@ -146,7 +146,7 @@ def near_duplicates(
     exact = known.join(texts.select(*same, "rep", "copies"), same).select("id", "rep", "copies")
 
     entries = texts.select("rep", F.explode("bands").alias("band"))
-    leader = F.min(F.struct(F.xxhash64("rep", "band").alias("draw"), F.col("rep").alias("rep")))
+    leader = F.min(F.struct(F.xxhash64("rep").alias("draw"), F.col("rep").alias("rep")))
     shared = entries.groupBy("band").agg(leader.alias("first"), F.count("*").alias("n")).filter("n > 1")
     buckets = written(entries.join(shared.select("band", F.col("first.rep").alias("leader")), "band"), "buckets")
 

@@ -18,22 +18,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def linked_sets(links: DataFrame) -> DataFrame:
     """(node, root) for links (a, b): root is the smallest node that links lead to.
 
-    Each pass finds, for every set, the smallest root next to any of its nodes, and moves
-    the whole set there and on to where that root itself moves, so chains shorten fast.
-    Links and nodes stay distributed; repeated links and links to oneself are harmless.
+    In each pass every node moves to its smallest neighbour, and on to where that one moves.
+    Links then join the places moved to, and those within one place go, so little is left
+    after a few passes. Links and nodes stay distributed; repeated links are harmless.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = written(both.distinct(), "links")
-    roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    a, b = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    left = written(links.select(a, b).distinct(), "links")
+    roots = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().withColumn("root", F.col("node"))
     while True:
-        near = (
-            both.join(roots.select(F.col("node").alias("b"), F.col("root").alias("near")), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("near").alias("near"))
-        )
-        moves = roots.join(near, "node").groupBy("root").agg(F.min(F.least("root", "near")).alias("to"))
-        moves = written(moves, "moves")
-        if moves.filter("to <> root").isEmpty():
+        left = left.filter("a <> b")
+        if left.isEmpty():
             return roots
-        onward = moves.select(F.col("root").alias("to"), F.col("to").alias("end"))
-        roots = written(roots.join(moves.join(onward, "to"), "root").select("node", F.col("end").alias("root")), "roots")
+        near = left.union(left.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
+        to = written(near.select(F.col("a").alias("root"), F.least("a", "b").alias("to")), "moves")
+        moves = written(to.join(to.select(F.col("root").alias("to"), F.col("to").alias("end")), "to").select("root", "end"), "moves")
+        roots = written(roots.join(moves, "root", "left").select("node", F.coalesce("end", "root").alias("root")), "roots")
+        of = lambda c: moves.select(F.col("root").alias(c), F.col("end").alias(f"{c}_end"))
+        moved = left.join(of("a"), "a").join(of("b"), "b").select(F.col("a_end").alias("a"), F.col("b_end").alias("b"))
+        left = written(moved.select(a, b).filter("a <> b").distinct(), "links")
