@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from orderlake.schema import LIVE_TOTAL_TYPE
 
-_INT_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Floating-point text of the hot path: sign, digits, fraction and exponent.
-_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN_TEXT = r"^(?i)[+-]?nan$"
-_POS_INF_TEXT = r"^(?i)\+?inf(inity)?$"
-_NEG_INF_TEXT = r"^(?i)-inf(inity)?$"
+_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN_TEXT = r"^(?i)[+-]?nan\z"
+_POS_INF_TEXT = r"^(?i)\+?inf(inity)?\z"
+_NEG_INF_TEXT = r"^(?i)-inf(inity)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -72,7 +72,9 @@ def _distinct_estimate(column: str, lg_k: int) -> Column:
     customers is counted as a dozen; large sets have a relative standard error of
     about 1.04 / sqrt(2 ** lg_k) (0.8% at the default). Sketches merge map-side, so
     a hot customer or order costs no more than any other."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("double")
+    sketched = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0))
+    blank = F.coalesce(F.max((F.col(column) == "").cast("int")), F.lit(0))  # sketches pass over empty text
+    return (sketched + blank).cast("double")
 
 
 def approx_distinct_customers_by_day(gold: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -74,7 +74,7 @@ def live_orders(spark: SparkSession, data_dir: str, log_root: str | None = None)
     """Latest valid item per order, written to the live view's change log."""
     latest = live.live_orders(_valid(spark, data_dir), EXPORT_ARRIVAL)
     root = log_root or scratch_path(spark, "live_view")
-    live_log.write_batch(spark, root, 0, latest)
+    live_log.write_batch(spark, root, live_log.next_batch(spark, root), latest)
     return live_log.read_view(spark, root)
 
 
@@ -89,21 +89,24 @@ def update_live_view(
     data_dir: str,
     log_root: str | None = None,
     alerts_root: str | None = None,
-    batch_id: int = 1,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Merge the valid export rows into the stored live view.
 
-    The stored view is batch 0 of the change log; this run's change set is batch
-    ``batch_id``, written with overwrite so that replaying it changes nothing. Alerts
-    of the same rows are written to their own ``batch_id`` folder for the same reason.
+    A new log begins with the stored view as batch 0. What this run changes, compared
+    with the log as it stands, is its next batch. To replay a run that failed, give its
+    ``batch_id``: the batch and the alerts of the same number are then written anew.
     """
-    current = read_table(spark, data_dir, "live_items")
-    valid = _valid(spark, data_dir)
-    latest = live.live_orders(valid, EXPORT_ARRIVAL)
-    changes = live.live_changes(current, latest).select("order_id", "status", "total")
     root = log_root or scratch_path(spark, "live_view")
     if not live_log.has_batch(spark, root, 0):
-        live_log.write_batch(spark, root, 0, current)
+        live_log.write_batch(spark, root, 0, read_table(spark, data_dir, "live_items"))
+    replayed = batch_id is not None
+    batch_id = batch_id if replayed else live_log.next_batch(spark, root)
+    valid = _valid(spark, data_dir)
+    changes = live.live_orders(valid, EXPORT_ARRIVAL)
+    if not replayed:  # a replay writes all its items, since the log may hold part of them
+        changes = live.live_changes(live_log.read_view(spark, root), changes)
+    changes = changes.select("order_id", "status", "total")
     live_log.write_batch(spark, root, batch_id, changes)
     alerts = live.alert_messages(valid).select("file_id", "row_index", "order_id", "total", "message")
     alert_root = alerts_root or scratch_path(spark, "alerts")

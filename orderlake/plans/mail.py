@@ -1,15 +1,18 @@
 """Jobs over the mailbox table: ingest, raw and silver layers, attachment decoding,
 outcome counters, and the hot and cold paths fed from mail.
 
-Message bytes never cross a shuffle: each message is parsed in the task that read
-it, and only keys, counters and decoded rows move on. Jobs that decode rows first
+Each message is parsed in the task that read it, and keys, counters and decoded rows
+move on. Message bytes are shuffled only where a batch overlaps what has landed before,
+or where arrivals name the messages to open. Jobs that decode rows first
 land accepted attachments in the silver table and decode from there, so the raw
 messages are walked once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import raw_key
@@ -18,7 +21,9 @@ from orderlake.operators.cleaning import MAIL_ARRIVAL
 from orderlake.plans import gold, live_log
 from orderlake.sources import events, mail, mime
 from orderlake.sources.tables import read_table
-from orderlake.storage import scratch_path
+from orderlake.storage import path_exists, scratch_path
+
+_log = logging.getLogger(__name__)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def poll_mailbox(
 ) -> DataFrame:
     """One scheduled poll: land every message above the saved checkpoint, then save
     the new checkpoint. Returns one row per message considered, with its raw_key and
-    whether it landed; the counters are ``ingest_counts`` of the same rows."""
+    whether it landed, and logs how many did and how many fetches failed."""
     root = raw_root or scratch_path(spark, "raw")
     ckpt = checkpoint_path or scratch_path(spark, "uid_checkpoint")
     last_uid = mail.read_checkpoint(spark, ckpt)
@@ -66,6 +71,8 @@ def poll_mailbox(
     mail.land_raw(spark, considered.where("fetched"), root)
     new_mark = mail.high_water_mark(considered.withColumnRenamed("fetched", "_f"), last_uid).first()[0]
     mail.save_checkpoint(spark, ckpt, int(new_mark))
+    counts = considered.agg(F.count_if("fetched").alias("landed"), F.count_if(~F.col("fetched")).alias("failed")).first()
+    _log.info("polled above uid %d: %d landed, %d failed", last_uid, counts.landed, counts.failed)
     return considered.select(
         "uid", "ingest_date", raw_key("ingest_date", "uid").alias("raw_key"), F.col("fetched").alias("landed")
     )
@@ -102,8 +109,10 @@ def write_silver(spark: SparkSession, messages: DataFrame, silver_root: str) ->
     """Land the accepted attachments of ``messages`` in the silver table, partitioned by
     ext and ingest_date and identified by (uid, part_index); returns the stored rows.
 
-    Silver is append-only and each message is landed once, since polls take only
-    uids above the checkpoint. The sender's filename is a column, never a path."""
+    Silver is append-only, and a message whose attachments it holds is not landed
+    again. The sender's filename is a column, never a path."""
+    if path_exists(spark, silver_root):
+        messages = mail.not_landed(messages, read_silver(spark, silver_root))
     attachments = mime.with_silver_key(mime.extract_attachments(messages))
     (
         attachments.select("uid", "part_index", "filename", "silver_key", "payload", "ext", "ingest_date")
@@ -132,7 +141,7 @@ def land_silver(spark: SparkSession, data_dir: str, silver_root: str | None = No
 def silver_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver keys held by two or more attachments, which a filename store would overwrite."""
     accepted = (
-        mime.attachment_parts(_fetched(spark, data_dir))
+        mime.named_attachments(_fetched(spark, data_dir))
         .where(F.col("skip_reason").isNull())
         .select("uid", "part_index", "ingest_date", "filename", "ext")
     )
@@ -208,7 +217,7 @@ def mail_live_orders(spark: SparkSession, data_dir: str, log_root: str | None =
     decoded = mime.attachment_rows(_fetched(spark, data_dir)).where(F.col("row_index").isNotNull())
     latest = live.live_orders(_valid_mail_rows(decoded), MAIL_ARRIVAL)
     root = log_root or scratch_path(spark, "live_view")
-    live_log.write_batch(spark, root, 0, latest)
+    live_log.write_batch(spark, root, live_log.next_batch(spark, root), latest)
     return live_log.read_view(spark, root)
 
 
@@ -229,19 +238,41 @@ def mail_to_gold(
     silver_root: str | None = None,
     database: str = "orders",
     table: str = "gold",
+    gold_root: str | None = None,
 ) -> DataFrame:
     """Rebuild gold from the whole mailbox: land silver, decode, clean, keep the latest
     copy of each order, write gold by date and publish it."""
     silver = write_silver(spark, _fetched(spark, data_dir), silver_root or scratch_path(spark, "silver"))
-    rows = _decoded_from_silver(spark, silver)
-    if cleaning.drop_incomplete(rows).isEmpty():
+    gold_root = gold_root or scratch_path(spark, "gold")
+    location, _ = _silver_to_gold(spark, silver, gold_root)
+    if location is None:
         return gold.empty_gold(spark)
-    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
-    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite", check_empty=False)
     gold.publish_gold_table(spark, location, database, table)
     return gold.read_gold(spark, location)
 
 
+def _silver_to_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> tuple[str | None, dict[str, int]]:
+    """Decode silver once, publish its orders as gold, and count files and rows on the way.
+
+    The folder is None, and nothing is written to gold, if no row is complete."""
+    seen, kept = Observation("decoded"), Observation("kept")
+    first = F.col("error").isNull() & (F.coalesce("row_index", F.lit(0)) == 0)
+    count = lambda c: F.count_if(c).cast("long")
+    path = scratch_path(spark, "decoded")
+    complete = F.col("row_index").isNotNull() & F.col("order_id").isNotNull() & F.col("product").isNotNull()
+    mime.decode_attachments(silver).observe(
+        seen, count(first).alias("parsed"), count(F.col("error").isNotNull()).alias("failed"),
+        count(F.col("row_index").isNotNull()).alias("read"), count(complete).alias("complete"),
+    ).write.parquet(path)
+    counts = {**seen.get, "kept": 0}
+    if not counts.pop("complete"):
+        return None, counts
+    rows = spark.read.parquet(path).where(F.col("row_index").isNotNull())
+    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL).observe(kept, F.count(F.lit(1)).alias("kept"))
+    location = gold.write_gold(spark, reconciled, gold_root, "overwrite", check_empty=False)
+    return location, {**counts, **kept.get}
+
+
 def mail_to_revenue(
     spark: SparkSession,
     data_dir: str,
@@ -249,16 +280,18 @@ def mail_to_revenue(
     silver_root: str | None = None,
     database: str = "orders",
     table: str = "gold",
+    gold_root: str | None = None,
 ) -> DataFrame:
     """Mail to report: land raw, land silver, decode, clean, publish gold, then revenue
-    per day over the published table."""
+    per day over the published table. Logs how many attachments were parsed, skipped and
+    failed, and how many rows were read and kept."""
     raw = mail.land_raw(spark, _messages(spark, data_dir), raw_root or scratch_path(spark, "raw"))
     silver = write_silver(spark, raw, silver_root or scratch_path(spark, "silver"))
-    rows = _decoded_from_silver(spark, silver)
-    if cleaning.drop_incomplete(rows).isEmpty():
+    location, counts = _silver_to_gold(spark, silver, gold_root or scratch_path(spark, "gold"))
+    counts["skipped"] = mime.named_attachments(raw).where(F.col("skip_reason").isNotNull()).count()
+    _log.info("mail to revenue: %s", ", ".join(f"{n} {name}" for name, n in sorted(counts.items())))
+    if location is None:
         return reports.revenue_timeline(reports.revenue_by_day(gold.empty_gold(spark)))
-    reconciled = cleaning.reconcile_text_rows(rows, MAIL_ARRIVAL)
-    location = gold.write_gold(spark, reconciled, scratch_path(spark, "gold"), "overwrite", check_empty=False)
     published = gold.publish_gold_table(spark, location, database, table)
     return reports.revenue_timeline(reports.revenue_by_day(published))
 
@@ -288,9 +321,8 @@ def parse_arrivals(
     silver = write_silver(spark, messages, silver_root or scratch_path(spark, "silver"))
     decoded = _decoded_from_silver(spark, silver)
     valid = _valid_mail_rows(decoded)
-    live_log.write_batch(
-        spark, live_root or scratch_path(spark, "live_view"), 0, live.live_orders(valid, MAIL_ARRIVAL)
-    )
+    live_root = live_root or scratch_path(spark, "live_view")
+    live_log.write_batch(spark, live_root, live_log.next_batch(spark, live_root), live.live_orders(valid, MAIL_ARRIVAL))
     alerts = live.alert_messages(valid).select("uid", "part_index", "row_index", "order_id", "total", "message")
     alerts.write.mode("append").parquet(alerts_root or scratch_path(spark, "alerts"))
 

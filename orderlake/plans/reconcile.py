@@ -9,6 +9,7 @@ map-side, so a heavily re-sent order never gathers its copies in one task.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from orderlake.schema import GOLD_COLUMNS, ORDER_FIELDS
 from orderlake.sources import files
 from orderlake.storage import scratch_path
 
+_log = logging.getLogger(__name__)
 _PATH_DATE = r"(^|/)([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
 
@@ -66,6 +68,7 @@ def reconcile_to_gold(
 def reconcile_orders(spark: SparkSession, export_root: str, gold_root: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Publish the export files as gold and return the rows written by this run."""
     run = reconcile_to_gold(spark, export_root, gold_root, mode)
+    _log.info("reconciled %s: %d records read, %d kept", export_root, run.records_read, run.records_kept)
     if not files.path_exists(spark, run.gold_location):
         return gold.empty_gold(spark)
     return gold.read_gold(spark, run.gold_location)

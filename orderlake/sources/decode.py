@@ -15,10 +15,17 @@ import email.policy
 import io
 import json
 import math
+import sys
 
 from orderlake.schema import ORDER_FIELDS, SUPPORTED_EXTENSIONS
 
 
+# Cells may be as long as the file; the limit holds for the whole Python process.
+csv.field_size_limit(sys.maxsize)
+
+_UUENCODED = ("x-uuencode", "uuencode", "uue", "x-uue")
+
+
 def walk_parts(content: bytes):
     """Yield (part_index, content_type, disposition, filename, part) depth first,
     the message itself first, descending into enclosed messages."""
@@ -45,6 +52,8 @@ def part_payload(part) -> bytes:
     """The body with base64 or quoted-printable undone; other encodings as they are."""
     if part.is_multipart():
         return b""
+    if str(part.get("content-transfer-encoding", "")).strip().lower() in _UUENCODED:
+        return part.get_payload().encode("ascii", "surrogateescape")
     data = part.get_payload(decode=True)
     return data if data is not None else b""
 
@@ -114,7 +123,7 @@ def _decode_json(payload: bytes):
     try:
         doc = json.loads(text)
     except ValueError:
-        doc = [json.loads(line) for line in text.splitlines() if line.strip()]
+        doc = [json.loads(line) for line in text.split("\n") if line.strip()]
         if not all(isinstance(d, dict) for d in doc):
             raise ValueError("JSON Lines file holds a line that is not an object")
     if isinstance(doc, list):
@@ -152,6 +161,6 @@ def decode_payload(ext: str, payload: bytes):
     try:
         columns, rows = _DECODERS[ext](payload)
     except Exception as exc:  # one bad file fails alone
-        return [], [], f"{type(exc).__name__}: {exc}"[:1000]
+        return [], [], f"{type(exc).__name__}: {exc}"
     text_rows = [{f: cell_text(r.get(f)) for f in ORDER_FIELDS} for r in rows]
     return [str(c) for c in columns], text_rows, None

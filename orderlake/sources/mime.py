@@ -2,8 +2,9 @@
 
 Each message is opaque bytes that cannot be split, so the unit of work is one
 message inside a ``mapInArrow`` task: messages are never shuffled, the parse runs
-where the bytes were read, and output leaves the Python worker in bounded Arrow
-batches. Only accepted attachments are decoded.
+where the bytes were read, and output leaves the Python worker in Arrow batches
+bounded by rows and bytes. Only accepted attachments are decoded. A mailbox stored
+in few row groups gives few tasks; repartition it on uid before calling if need be.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from orderlake.functions import file_extension, raw_key, silver_key
 from orderlake.schema import DECODED_ROW_SCHEMA, ORDER_FIELDS, SUPPORTED_EXTENSIONS
 from orderlake.sources import decode
 
-_BATCH_ROWS = 2048
+_BATCH_ROWS, _BATCH_BYTES = 2048, 16 << 20
 
 PART_SCHEMA = T.StructType(
     [
@@ -51,11 +52,13 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 def _batched(rows: Iterator[dict], schema: T.StructType) -> Iterator[pa.RecordBatch]:
     arrow = _arrow_schema(schema)
     buf: list[dict] = []
+    size = 0
     for row in rows:
         buf.append(row)
-        if len(buf) >= _BATCH_ROWS:
+        size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
+        if len(buf) >= _BATCH_ROWS or size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(buf, schema=arrow)
-            buf = []
+            buf, size = [], 0
     if buf:
         yield pa.RecordBatch.from_pylist(buf, schema=arrow)
 
@@ -84,6 +87,13 @@ def _attachment_rows(batches):
             yield {"uid": uid, "part_index": index, "ingest_date": day, "filename": name, "payload": payload}
 
 
+def _attachment_names(batches):
+    for uid, day, content in _messages(batches):
+        for index, _ctype, disp, name, _part in decode.walk_parts(content):
+            if disp == "attachment":
+                yield {"uid": uid, "part_index": index, "ingest_date": day, "filename": name}
+
+
 def _decoded_rows(uid, part_index, ext, payload):
     columns, rows, error = decode.decode_payload(ext, payload)
     if error is not None or not rows:
@@ -111,23 +121,8 @@ def _decode_message_rows(batches):
                 yield from _decoded_rows(uid, index, decode.extension(name), decode.part_payload(part))
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread messages over all cores when the scan gives fewer partitions than that.
-
-    Parquet splits by row group, so one large file of few row groups would leave
-    the MIME walk to a few Python workers. A large input already has many
-    partitions and is left as it is, so message bytes are shuffled only for
-    inputs that are small in partitions."""
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores, "uid")
-
-
 def _map(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
-    return spread(df).mapInArrow(lambda it: _batched(fn(it), schema), schema)
+    return df.mapInArrow(lambda it: _batched(fn(it), schema), schema)
 
 
 def explode_mime_parts(messages: DataFrame) -> DataFrame:
@@ -151,8 +146,14 @@ def attachment_parts(messages: DataFrame) -> DataFrame:
     return classify(raw)
 
 
+def named_attachments(messages: DataFrame) -> DataFrame:
+    """Every part whose disposition is 'attachment', classified by name; no payload is decoded."""
+    names = T.StructType([f for f in ATTACHMENT_SCHEMA.fields if f.name != "payload"])
+    return classify(_map(messages.select("uid", "ingest_date", "content"), _attachment_names, names))
+
+
 def classify_attachments(messages: DataFrame) -> DataFrame:
-    return attachment_parts(messages).select("uid", "part_index", "filename", "ext", "skip_reason")
+    return named_attachments(messages).select("uid", "part_index", "filename", "ext", "skip_reason")
 
 
 def extract_attachments(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ temporary folder is taken only when the session names none, as in unit tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -17,11 +18,13 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting a local one if unset."""
+    """The shared checkpoint folder of the session; a local one if unset in local mode."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="orderlake-")
         spark.conf.set(_CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -42,6 +45,13 @@ def local_path(path: str) -> str:
     return path
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
