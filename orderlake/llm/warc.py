@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -133,17 +134,32 @@ def _unpacked(data: bytes, at: int) -> tuple[bytes | None, int]:
             if unpack.eof:
                 content = b"".join(out)
                 whole = begin + min(1 << 20, len(data) - begin) - len(unpack.unused_data) - at
-                return (content, whole) if _VERSION.match(content) else (None, 0)
+                return (content, whole) if not content or _VERSION.match(content) else (None, 0)
     except zlib.error:
         pass
     return None, 0
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is always zero.
+
+    That byte is the highest of the record's length. From 16 MB on it may not be zero;
+    an empty member then follows.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            members = []
+            for record in batch.column("value").slice(at, 500):
+                member = gzip.compress(record.as_py().encode(), 4, mtime=0)
+                members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+
+
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     revisit_bytes: int = REVISIT_BYTES, fetched_at: str = FETCHED_AT,
 ) -> None:
-    """Write one record per page, as WARC 1.1 files in a new folder.
+    """Write one record per page, as WARC 1.1 files in a new folder, each record a gzip member.
 
     Of pages with equal payloads of at least ``revisit_bytes``, the one with the largest id
     is a response; the others are revisits that name it and hold no payload. Payloads are
@@ -151,8 +167,8 @@ def write_archives(
     responses. A page without a URL has its id as target, one without an id is never
     referred to by others.
 
-    Spark's text writer makes the files: the empty lines that end a record are its line
-    separator, so records pass through no Python and any file system will do.
+    Spark's text writer makes the files, so any file system will do: the zero byte that
+    ends every member is its line separator.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(
@@ -174,9 +190,10 @@ def write_archives(
         F.lit("\r\nWARC-Record-ID: <"), name(F.col("id")), F.lit(f">\r\nWARC-Date: {fetched_at}\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <"), name(F.col("first")), F.lit(">"))).otherwise(""),
-        F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block,
+        F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"),
     )
-    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    packed = joined.select(record.alias("value")).mapInArrow(_pack, "value binary")
+    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 _SCHEMA = pa.schema([

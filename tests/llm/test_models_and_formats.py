@@ -110,6 +110,8 @@ def test_pages_come_back_from_archives(spark, scratch):
     pages = [(1, "http://a", big), (2, None, big), (3, "http://b c", "small"), (4, "u", "small"), (5, "u", None), (6, "u", big)]
     table = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int")
     warc.write_archives(table, scratch)
+    files = spark.read.format("binaryFile").load(scratch).collect()
+    assert sum(gzip.decompress(bytes(f.content)).count(b"WARC-Record-ID") for f in files) == len(pages)
     got = {r.page_id: r for r in warc.archived_pages(warc.read_archives(spark, scratch)).collect()}
     for key, _, html in pages:
         data = (html or "").encode()
