@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import live
 from orderlake.operators.cleaning import EXPORT_ARRIVAL
@@ -84,6 +85,12 @@ def live_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_changes(read_table(spark, data_dir, "live_items"), latest)
 
 
+def live_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose status an upsert of the export rows changes, per old and new status."""
+    moved = live_changes(spark, data_dir).where("change = 'update' AND status <> old_status")
+    return moved.groupBy("old_status", F.col("status").alias("new_status")).agg(F.count(F.lit(1)).alias("items"))
+
+
 def update_live_view(
     spark: SparkSession,
     data_dir: str,

@@ -90,6 +90,24 @@ def unmatched_arrival_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(landed, "key", "left_anti").select("event_id", "record_index", "key")
 
 
+def ingest_freshness(spark: SparkSession, data_dir: str, target: float = 300) -> DataFrame:
+    """Per landing day, how soon messages were announced for parsing after they arrived, and
+    how many never were. Only keys and times are read; the first of repeated events counts."""
+    sent = read_table(spark, data_dir, "arrival_events").select("event_id", "sent_at")
+    first = decode_arrival_events(spark, data_dir).join(sent, "event_id").groupBy("key").agg(F.min("sent_at").alias("sent_at"))
+    landed = _fetched(spark, data_dir).select("ingest_date", "received_at", raw_key("ingest_date", "uid").alias("key"))
+    delay = (F.unix_micros("sent_at") - F.unix_micros("received_at")) / 1e6
+    return (
+        landed.join(first, "key", "left").withColumn("delay", delay).groupBy("ingest_date")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("sent_at").isNull()).cast("long").alias("unannounced"),
+            F.count_if(F.col("delay") < F.lit(float(target))).cast("long").alias("within_target"),
+            F.max("delay").alias("slowest_seconds"),
+        )
+    )
+
+
 def explode_mime_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every MIME node of every fetched message, depth first."""
     return mime.explode_mime_parts(_fetched(spark, data_dir))
