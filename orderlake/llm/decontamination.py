@@ -27,6 +27,7 @@ BLOCKS = 8
 #: Benchmark items sent to the executors at a time; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 
+_SHINGLES_AT_ONCE = 1 << 20  # in the windows compared together
 _FOUND = "id long, item_id long, similarity double, first_word long, words long"
 
 
@@ -121,8 +122,9 @@ def _passages(part: pa.RecordBatch, items: Benchmark, similarity: float) -> pa.R
     size = np.minimum(size, total[row[at]])
     windows = np.unique(np.stack([start, size], 1), axis=0) if len(start) else np.zeros((0, 2), np.int64)
     out = []
-    for some in range(0, len(windows), 4096):
-        start, size = windows[some : some + 4096].T
+    full = np.cumsum(windows[:, 1]) // _SHINGLES_AT_ONCE
+    for some in np.split(windows, np.flatnonzero(np.diff(full)) + 1):
+        start, size = some.T
         owner = np.repeat(np.arange(len(start)), size)
         inside = np.repeat(start, size) + np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         prints = fingerprints(owner, value[inside], len(start))

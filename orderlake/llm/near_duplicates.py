@@ -240,7 +240,17 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs``, unchanged, with only the smallest id of each class of near duplicates."""
-    classes = near_duplicates(docs, id_col, text_col, similarity)
-    spare = classes.filter(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(written(spare, "spare"), id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs``, unchanged, with only the smallest id of each class of near duplicates.
+
+    Of rows that repeat an id and its text one stays. If an id has several texts, all of them
+    stay as long as one does, so that no text is lost. Rows without an id stay.
+    """
+    classes = near_duplicates(docs, id_col, text_col, similarity).filter(F.col(id_col).isNotNull())
+    stays = F.max(F.col(id_col) == F.col("class_id")).alias("stays")
+    ids = written(classes.groupBy(id_col).agg(stays, F.count("*").alias("n")).filter("NOT stays OR n > 1"), "spare")
+    kept = docs.join(ids.filter("NOT stays").select(id_col), id_col, "left_anti").select(docs.columns)
+    repeated = ids.filter("stays").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, id_col, "left_anti").union(once).select(docs.columns)

@@ -148,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ids = docs.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
     draw = lambda some, n: some.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n)
     some = draw(ids.join(told, "id"), LABELLED).unionByName(draw(ids.join(told, "id", "left_anti"), UNLABELLED).withColumn("y", F.lit(-1)))
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *meta_cols).join(F.broadcast(some), "id")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(F.col(text_col).alias("text"), *meta_cols).alias("row"))
+    picked = rows.join(F.broadcast(some), "id").groupBy("id", "y").agg(F.min("row").alias("row")).select("id", "y", "row.*")  # repeated ids count once
     meta = list(meta_cols)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.text import pieces
+
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -187,8 +189,7 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 
 def _in_parts(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[tuple]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
+        for part in pieces(batch, "text"):
             texts = [t or "" for t in part.column("text").to_pylist()]
             yield part, texts, find(texts, network)
 
@@ -243,8 +244,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", findings: list | None
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.names.index(text_col)
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in pieces(batch, text_col):
                 texts = part.column(place).to_pylist()
                 masked = without_secrets([t or "" for t in texts], network)
                 kept = pa.array([None if t is None else m for t, m in zip(texts, masked)], part.schema.types[place])
