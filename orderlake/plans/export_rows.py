@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, reports
+from orderlake.operators import cleaning, history, reports
 from orderlake.sources.tables import read_table
 from orderlake.storage import scratch_path
 
@@ -79,6 +79,11 @@ def revenue_by_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_timeline(reports.revenue_by_day(reconcile_rows(spark, data_dir)))
 
 
+def revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue as it stood at each month's end, before later copies of orders landed."""
+    return history.revenue_as_of(_rows(spark, data_dir))
+
+
 def revenue_by_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category over the reconciled export rows."""
     return reports.revenue_by_category(reconcile_rows(spark, data_dir))

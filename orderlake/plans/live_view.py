@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import live
+from orderlake.operators import history, live
 from orderlake.operators.cleaning import EXPORT_ARRIVAL
 from orderlake.plans import live_log
 from orderlake.sources.tables import read_table
@@ -79,6 +79,26 @@ def live_orders(spark: SparkSession, data_dir: str, log_root: str | None = None)
     return live_log.read_view(spark, root)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status and total each order had, and from when to when."""
+    return history.order_history(_valid(spark, data_dir))
+
+
+def repair_live_items(
+    spark: SparkSession, data_dir: str, log_root: str | None = None, quarantine_root: str | None = None
+) -> DataFrame:
+    """Give items whose ids were stored as floats their original ids, in a new live log.
+
+    Items whose original id has an item already go to a quarantine table. ``log_root`` must
+    not hold a log yet."""
+    known = read_table(spark, data_dir, "export_rows").select("order_id").union(read_table(spark, data_dir, "gold_orders").select("order_id"))
+    repaired = history.repair_live_items(read_table(spark, data_dir, "live_items"), known)
+    repaired.where("dropped").drop("dropped").write.mode("append").parquet(quarantine_root or scratch_path(spark, "dropped_live_items"))
+    path = live_log.batch_path(log_root or scratch_path(spark, "live_view"), 0)
+    repaired.where("NOT dropped").drop("dropped").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def live_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items the export rows insert or change relative to the stored live view."""
     latest = live.live_orders(_valid(spark, data_dir), EXPORT_ARRIVAL)
