@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import raw_key
+from orderlake.functions import cold_price, cold_quantity, parse_order_date, raw_key
 from orderlake.operators import cleaning, live, reports
 from orderlake.operators.cleaning import MAIL_ARRIVAL
 from orderlake.plans import gold, live_log
@@ -210,6 +210,39 @@ def attachment_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and month of landing: messages, attachments accepted and undecodable, decoded
+    rows, how many of these lack a required field, a readable date or an amount, and how many
+    reached gold, to tell a sender whose exports need mending.
+
+    Each message is decoded once. The latest copy of an order is found by an aggregate that
+    carries only its sender and month, so a busy sender is never gathered in one task."""
+    path = scratch_path(spark, "intake")
+    mime.message_intake(_fetched(spark, data_dir)).withColumn("month", F.trunc("ingest_date", "month")).write.parquet(path)
+    intake = spark.read.parquet(path)
+    is_row = F.col("row_index").isNotNull()
+    price = cold_price("unit_price")
+    faults = {
+        "messages": ~is_row,
+        "rows": is_row,
+        "incomplete": is_row & (F.col("order_id").isNull() | F.col("product").isNull()),
+        "undated": is_row & parse_order_date("order_date").isNull(),
+        "unpriced": is_row & (cold_quantity("quantity").isNull() | price.isNull() | F.isnan(price)),
+    }
+    counts = intake.groupBy("sender", "month").agg(
+        *[F.count_if(condition).alias(name) for name, condition in faults.items()],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("accepted", "undecodable")],
+    )
+    orders = cleaning.latest_per_order(cleaning.drop_incomplete(intake.where(is_row)), MAIL_ARRIVAL, ["sender", "month"])
+    kept = orders.groupBy("sender", "month").agg(F.count(F.lit(1)).alias("in_gold"))
+    names = ("messages", "accepted", "undecodable", "rows", "incomplete", "undated", "unpriced", "in_gold")
+    return (
+        counts.unionByName(kept, allowMissingColumns=True)
+        .groupBy("sender", "month")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+    )
+
+
 def failed_attachments(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Accepted attachments that land in silver but do not decode, quarantined."""
     failed = (

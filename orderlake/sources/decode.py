@@ -48,6 +48,16 @@ def is_accepted(disposition: str | None, filename: str | None) -> bool:
     return disposition == "attachment" and extension(filename) in SUPPORTED_EXTENSIONS
 
 
+def sender(message) -> str | None:
+    """The first address of the message's From header, lower-cased, without display name."""
+    try:
+        addresses = message["from"].addresses
+    except Exception:  # no such header, or a malformed one
+        return None
+    known = [a.addr_spec.lower() for a in addresses if a.username and a.domain]
+    return known[0] if known else None
+
+
 def part_payload(part) -> bytes:
     """The body with base64 or quoted-printable undone; other encodings as they are."""
     if part.is_multipart():

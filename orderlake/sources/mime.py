@@ -181,6 +181,43 @@ def attachment_rows(messages: DataFrame) -> DataFrame:
     return _map(messages.select("uid", "content"), _decode_message_rows, DECODED_ROW_SCHEMA)
 
 
+INTAKE_SCHEMA = T.StructType(
+    [
+        T.StructField("uid", T.LongType()),
+        T.StructField("ingest_date", T.DateType()),
+        T.StructField("sender", T.StringType()),
+        T.StructField("accepted", T.LongType()),
+        T.StructField("undecodable", T.LongType()),
+        T.StructField("part_index", T.IntegerType()),
+        T.StructField("row_index", T.LongType()),
+        *[T.StructField(f, T.StringType()) for f in ORDER_FIELDS],
+    ]
+)
+
+
+def _intake_rows(batches):
+    for uid, day, content in _messages(batches):
+        known = {"uid": uid, "ingest_date": day}
+        accepted = undecodable = 0
+        for index, _ctype, disp, name, part in decode.walk_parts(content):
+            if index == 0:
+                known["sender"] = decode.sender(part)
+            if not decode.is_accepted(disp, name):
+                continue
+            _columns, rows, error = decode.decode_payload(decode.extension(name), decode.part_payload(part))
+            accepted += 1
+            undecodable += error is not None
+            for i, row in enumerate(rows if error is None else ()):
+                yield {**row, **known, "part_index": index, "row_index": i}
+        yield {**known, "accepted": accepted, "undecodable": undecodable}
+
+
+def message_intake(messages: DataFrame) -> DataFrame:
+    """Decoded rows with the sender of their message, and one row per message, without
+    row_index, that counts its accepted and undecodable attachments; one pass."""
+    return _map(messages.select("uid", "ingest_date", "content"), _intake_rows, INTAKE_SCHEMA)
+
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("uid", T.LongType()),

@@ -196,3 +196,45 @@ def test_attachment_format_mix(spark, data_root, folder):
         for r in mail.attachment_format_mix(spark, data_dir).collect()
     }
     assert got == {k: (n, f, d, f / n) for k, (n, f, d) in want.items()}
+
+
+def test_sender_quality(spark, odd_rows):
+    data_dir, rows = odd_rows
+    messages = pq.read_table(os.path.join(data_dir, "mailbox_messages.parquet")).to_pydict()
+    want, group, holder = {}, {}, {}
+    for uid, day, content in zip(messages["uid"], messages["ingest_date"], messages["content"]):
+        if content is None:
+            continue
+        header = re.search(rb"^From: .*<(.*)>", content, re.MULTILINE)
+        group[uid] = (header[1].decode().lower(), day.replace(day=1))
+        counts = want.setdefault(group[uid], [0] * 8)
+        counts[0] += 1
+        for _index, _t, disp, name, part in decode.walk_parts(content):
+            if decode.is_accepted(disp, name):
+                counts[1] += 1
+                counts[2] += decode.decode_payload(decode.extension(name), decode.part_payload(part))[2] is not None
+    for arrival, _columns, r in rows:
+        counts = want[group[arrival[0]]]
+        complete = r["order_id"] is not None and r["product"] is not None
+        price = _cold_price(r["unit_price"])
+        counts[3] += 1
+        counts[4] += not complete
+        counts[5] += _date(r["order_date"]) is None
+        counts[6] += _cold_quantity(r["quantity"]) is None or price is None or math.isnan(price)
+        if complete:
+            holder[r["order_id"]] = group[arrival[0]]
+    for key in holder.values():
+        want[key][7] += 1
+    assert {(r.sender, r.month): list(r[2:]) for r in mail.sender_quality(spark, data_dir).collect()} == want
+
+
+def test_sender_is_the_first_address_of_the_message_itself():
+    # made-up headers
+    def first(header):
+        return next(decode.walk_parts(header + b"Subject: x\r\n\r\nFrom: body@x.example\r\n"))[4]
+
+    assert decode.sender(first(b'From: "Doe, J" <J.Doe@X.example>, b@x.example\r\n')) == "j.doe@x.example"
+    assert decode.sender(first(b"From: plain@x.example\r\n")) == "plain@x.example"
+    assert decode.sender(first(b"From: nobody\r\n")) is None
+    assert decode.sender(first(b"From: <>\r\n")) is None
+    assert decode.sender(first(b"")) is None
