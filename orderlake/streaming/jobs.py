@@ -8,13 +8,10 @@ Sinks and replays:
 
 - Row-wise jobs (raw landing, arrival events, alerts) append to Parquet file
   sinks, whose commit log makes each micro-batch land exactly once.
-- Keyed jobs (live view, gold) keep the latest row per order in the state store
+- Keyed jobs (live view, gold, revenue) keep the latest row per order in the state store
   and emit, per micro-batch, only the orders it changed (``update`` mode). A
   ``foreachBatch`` writer overwrites that batch's own ``batch_id=<n>`` folder, so a
   replay replaces itself; readers take the row of the greatest (batch_id, arrival).
-- Running revenue keeps per-order state in ``applyInPandasWithState`` and turns each
-  change into a retraction of the old term and an addition of the new one, so a
-  day's revenue can fall when an order moves to another day.
 
 State grows with the number of orders and never expires: set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider for large
@@ -25,12 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.functions import line_total
 from orderlake.operators import cleaning, live
@@ -38,7 +33,7 @@ from orderlake.operators.cleaning import EXPORT_ARRIVAL
 from orderlake.plans import live_log
 from orderlake.schema import ALERT_THRESHOLD, GOLD_COLUMNS, ORDER_FIELDS
 from orderlake.sources import events, mail, mime
-from orderlake.streaming.views import BATCH_COLUMN, batch_ids, batch_path
+from orderlake.streaming.views import BATCH_COLUMN, batch_path
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -229,90 +224,6 @@ def publish_gold_log(spark: SparkSession, log_root: str, gold_root: str, arrival
     return gold.write_gold(spark, read_gold_log(spark, log_root, arrival), gold_root, "append")
 
 
-# Kind of a revenue term: null (adds nothing), a number, or NaN (makes the day NaN).
-_NULL_TERM, _NUMBER_TERM, _NAN_TERM = 0, 1, 2
-_AMOUNT = T.DecimalType(38, 10)
-
-_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date_clean", T.DateType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("number_terms", T.LongType()),
-        T.StructField("nan_terms", T.LongType()),
-        T.StructField("amount", _AMOUNT),
-    ]
-)
-
-
-def _term_columns(cleaned: DataFrame) -> DataFrame:
-    total = line_total("quantity", "unit_price")
-    kind = (
-        F.when(total.isNull(), F.lit(_NULL_TERM))
-        .when(F.isnan(total), F.lit(_NAN_TERM))
-        .otherwise(F.lit(_NUMBER_TERM))
-    )
-    amount = F.when(kind == F.lit(_NUMBER_TERM), total.try_cast(_AMOUNT))
-    return cleaned.withColumn("term_kind", kind).withColumn("term_amount", amount)
-
-
-def _revenue_deltas(arrival: Sequence[str]):
-    """Per order: compare the batch's latest row with the one in state; on a newer
-    arrival emit the old term retracted and the new term added."""
-    arrival = list(arrival)
-    n = len(arrival)
-
-    def delta(day, sign, kind, amount):
-        return {
-            "order_date_clean": day,
-            "rows": sign,
-            "number_terms": sign if kind == _NUMBER_TERM else 0,
-            "nan_terms": sign if kind == _NAN_TERM else 0,
-            "amount": (amount if sign > 0 else -amount) if amount is not None else None,
-        }
-
-    def update(key, frames, state):
-        batch = pd.concat([f for f in frames if len(f)], ignore_index=True)
-        if batch.empty:
-            return
-        last = batch.sort_values(arrival, kind="stable").iloc[-1]
-        new_rank = tuple(last[c] for c in arrival)
-        old = state.get if state.exists else None
-        if old is not None and tuple(old[:n]) >= new_rank:
-            return
-        amount = last["term_amount"]
-        amount = None if pd.isna(amount) else amount
-        out = []
-        if old is not None:
-            out.append(delta(old[n], -1, old[n + 1], old[n + 2]))
-        out.append(delta(last["order_date_clean"], 1, int(last["term_kind"]), amount))
-        state.update((*new_rank, last["order_date_clean"], int(last["term_kind"]), amount))
-        yield pd.DataFrame(out, columns=_DELTA_SCHEMA.fieldNames())
-
-    return update
-
-
-def _merge_revenue(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [i for i in batch_ids(spark, root) if i < batch_id]
-        deltas = batch.select(*_DELTA_SCHEMA.fieldNames())
-        if earlier:
-            deltas = spark.read.parquet(batch_path(root, earlier[-1])).select(*_DELTA_SCHEMA.fieldNames()).unionByName(deltas)
-        totals = (
-            deltas.groupBy("order_date_clean")
-            .agg(
-                F.sum("rows").alias("rows"),
-                F.sum("number_terms").alias("number_terms"),
-                F.sum("nan_terms").alias("nan_terms"),
-                F.sum("amount").cast(_AMOUNT).alias("amount"),
-            )
-            .where(F.col("rows") > 0)
-        )
-        totals.write.mode("overwrite").parquet(batch_path(root, batch_id))
-
-    return write
-
-
 def revenue_by_day_stream(
     rows: DataFrame,
     revenue_root: str,
@@ -321,28 +232,17 @@ def revenue_by_day_stream(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Running revenue per order date over the reconciled rows: a re-sent order
-    counts once, with its latest values. Each micro-batch writes the whole (small,
-    one row per day) running table to its batch folder; ``views.read_latest_revenue``
-    reads the newest."""
-    terms = _term_columns(_cleaned(rows, arrival)).select("order_id", *arrival, "order_date_clean", "term_kind", "term_amount")
-    source_types = {f.name: f.dataType for f in terms.schema.fields}
-    state_schema = T.StructType(
-        [T.StructField(f"a{i}", source_types[c]) for i, c in enumerate(arrival)]
-        + [
-            T.StructField("order_date_clean", T.DateType()),
-            T.StructField("term_kind", T.IntegerType()),
-            T.StructField("term_amount", _AMOUNT),
-        ]
-    )
-    deltas = terms.groupBy("order_id").applyInPandasWithState(
-        _revenue_deltas(arrival),
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=state_schema,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = deltas.writeStream.outputMode("append").foreachBatch(_merge_revenue(revenue_root))
+    """Keep revenue per order date current: per micro-batch, the date and line total of the
+    orders it changed go to that batch's folder of a change log. A re-sent order counts once,
+    with its latest values, so a day's revenue can fall. ``views.read_latest_revenue`` sums
+    the log, of which it reads only these narrow columns."""
+    terms = _cleaned(rows, arrival).withColumn("total", line_total("quantity", "unit_price"))
+    latest = _latest_in_state(terms, arrival, ["order_date_clean", "total"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("order_id", "order_date_clean", "total", *arrival).write.mode("overwrite").parquet(batch_path(revenue_root, batch_id))
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger, name)
 
 

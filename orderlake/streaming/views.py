@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import latest_per_order
+from orderlake.operators.cleaning import EXPORT_ARRIVAL, latest_per_order
 from orderlake.schema import GOLD_COLUMNS
 from orderlake.storage import path_exists
 
@@ -47,21 +47,11 @@ def read_gold_log(spark: SparkSession, root: str, arrival: Sequence[str]) -> Dat
     return latest_per_order(log, rank, carry).select(*GOLD_COLUMNS)
 
 
-def read_latest_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per order date as of the newest batch folder of a running-revenue table."""
-    ids = batch_ids(spark, root)
-    if not ids:
+def read_latest_revenue(spark: SparkSession, root: str, arrival: Sequence[str] = EXPORT_ARRIVAL) -> DataFrame:
+    """Revenue per order date from a revenue change log, each order with its latest values.
+
+    NaN if one of the day's totals is NaN, null if all are null."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], "order_date_clean date, revenue double")
-    return spark.read.parquet(batch_path(root, ids[-1])).select(
-        "order_date_clean", revenue_of_totals().alias("revenue")
-    )
-
-
-def revenue_of_totals():
-    """Revenue from running totals: NaN when a NaN term is live, null when no term is
-    a number, else the exact sum as double."""
-    return (
-        F.when(F.col("nan_terms") > 0, F.lit(float("nan")))
-        .when(F.col("number_terms") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("amount").cast("double"))
-    )
+    latest = latest_per_order(spark.read.parquet(root), [BATCH_COLUMN, *arrival], ["order_date_clean", "total"])
+    return latest.groupBy("order_date_clean").agg(F.sum("total").alias("revenue"))
