@@ -131,14 +131,18 @@ def write_silver(spark: SparkSession, messages: DataFrame, silver_root: str) ->
     again. The sender's filename is a column, never a path."""
     if path_exists(spark, silver_root):
         messages = mail.not_landed(messages, read_silver(spark, silver_root))
-    attachments = mime.with_silver_key(mime.extract_attachments(messages))
+    _append_silver(mime.extract_attachments(messages), silver_root)
+    return read_silver(spark, silver_root)
+
+
+def _append_silver(attachments: DataFrame, silver_root: str) -> None:
     (
-        attachments.select("uid", "part_index", "filename", "silver_key", "payload", "ext", "ingest_date")
+        mime.with_silver_key(attachments)
+        .select("uid", "part_index", "filename", "silver_key", "payload", "ext", "ingest_date")
         .write.mode("append")
         .partitionBy("ext", "ingest_date")
         .parquet(silver_root)
     )
-    return read_silver(spark, silver_root)
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -255,10 +259,6 @@ def failed_attachments(spark: SparkSession, data_dir: str, quarantine_root: str
     return spark.read.parquet(root)
 
 
-def _decoded_from_silver(spark: SparkSession, silver: DataFrame) -> DataFrame:
-    return mime.decode_attachments(silver).where(F.col("row_index").isNotNull())
-
-
 def _valid_mail_rows(decoded: DataFrame) -> DataFrame:
     return live.valid_live_rows(decoded, csv_blank_is_missing=False)
 
@@ -359,9 +359,10 @@ def parse_arrivals(
     attachments parsed, skipped and failed. A key naming no landed message counts as
     failed; a redelivered event is counted again in full.
 
-    Messages are opened once however often they are referenced: the event records
-    are matched to messages on raw_key using narrow (uid, raw_key) columns, and only
-    the per-message counters travel back to the events."""
+    Each message is opened once and each attachment decoded once, however often they are
+    referenced; only counters travel back to the events. Messages whose attachments silver
+    holds already are counted, but neither land nor alert again. Silver is written last, so
+    a run that stops halfway is made up for by the next one."""
     notifications = read_table(spark, data_dir, "arrival_events")
     records = events.decode_arrival_events(notifications)
     fetched = _fetched(spark, data_dir)
@@ -369,22 +370,32 @@ def parse_arrivals(
     referenced = records.select("key").distinct().join(keyed, "key").select("uid").distinct()
     messages = fetched.join(referenced, "uid", "left_semi")
 
-    silver = write_silver(spark, messages, silver_root or scratch_path(spark, "silver"))
-    decoded = _decoded_from_silver(spark, silver)
-    valid = _valid_mail_rows(decoded)
+    parts_path, decoded_path = scratch_path(spark, "parts"), scratch_path(spark, "decoded")
+    mime.attachment_parts(messages).write.parquet(parts_path)
+    parts = spark.read.parquet(parts_path)
+    accepted = parts.where(F.col("skip_reason").isNull())
+    mime.decode_attachments(accepted).write.parquet(decoded_path)
+    decoded = spark.read.parquet(decoded_path)
+
+    silver_root = silver_root or scratch_path(spark, "silver")
+    new, new_rows = accepted, decoded.where(F.col("row_index").isNotNull())
+    if path_exists(spark, silver_root):
+        silver = read_silver(spark, silver_root)
+        new, new_rows = mail.not_landed(new, silver), mail.not_landed(new_rows, silver)
+    valid = _valid_mail_rows(new_rows)
     live_root = live_root or scratch_path(spark, "live_view")
     live_log.write_batch(spark, live_root, live_log.next_batch(spark, live_root), live.live_orders(valid, MAIL_ARRIVAL))
     alerts = live.alert_messages(valid).select("uid", "part_index", "row_index", "order_id", "total", "message")
     alerts.write.mode("append").parquet(alerts_root or scratch_path(spark, "alerts"))
-
-    per_message = (
-        mime.attachment_outcomes(messages)
-        .groupBy("uid")
-        .agg(
-            F.count_if(F.col("skip_reason").isNull() & F.col("error").isNull()).cast("long").alias("m_parsed"),
-            F.count_if(F.col("skip_reason").isNotNull()).cast("long").alias("m_skipped"),
-            F.count_if(F.col("error").isNotNull()).cast("long").alias("m_failed"),
-        )
+    _append_silver(new, silver_root)
+
+    # the first row of a decoded attachment, or the marker row of an empty or failed one, counts it
+    first = decoded.where(F.coalesce("row_index", F.lit(0)) == 0).select("uid", F.lit(False).alias("skipped"), F.col("error").isNotNull().alias("failed"))
+    skipped = parts.where(F.col("skip_reason").isNotNull()).select("uid", F.lit(True), F.lit(False))
+    per_message = first.union(skipped).groupBy("uid").agg(
+        F.count_if(~F.col("skipped") & ~F.col("failed")).alias("m_parsed"),
+        F.count_if("skipped").alias("m_skipped"),
+        F.count_if("failed").alias("m_failed"),
     )
     per_key = keyed.join(per_message, "uid", "left")
     counted = records.join(per_key, "key", "left").select(

@@ -108,3 +108,23 @@ def test_large_attachments_leave_in_several_batches():
 def test_union_of_formats_is_a_bag_by_name(spark):
     a, b = spark.createDataFrame([(1, "x")], "n int, s string"), spark.createDataFrame([("x", 1), ("y", 2)], "s string, n int")
     assert sorted(map(tuple, files.union_formats(a, b, a.select("n")).collect()), key=str) == [(1, "x"), (1, "x"), (1, None), (2, "y")]
+
+
+def test_parse_arrivals_twice(spark, scratch):
+    exports = [json.dumps(order("a", price="900")), json.dumps(order("b")), "{broken"]
+    messages = [(n, DAY, message(name, body)) for n, (name, body) in enumerate(zip(("a.json", "b.json", "c.parquet"), exports), 1)]
+    roots = {f"{name}_root": f"{scratch}/{name}" for name in ("silver", "live", "alerts")}
+
+    def run(uids):
+        body = {"Records": [{"s3": {"bucket": {"name": "mail"}, "object": {"key": f"raw/2025/03/01/{uid}.eml"}}} for uid in uids]}
+        event = [(7, datetime.datetime(2025, 3, 1), json.dumps(body))]
+        spark.createDataFrame(event, "event_id long, sent_at timestamp, body string").write.mode("overwrite").parquet(f"{scratch}/arrival_events.parquet")
+        counts = [tuple(r) for r in mail.parse_arrivals(spark, scratch, **roots).collect()]
+        return counts, *(spark.read.parquet(roots[f"{name}_root"]).count() for name in ("silver", "alerts"))
+
+    mailbox_table(spark, scratch, messages)
+    assert run([1]) == ([(7, 1, 0, 0)], 1, 1)
+    # told of the same message again, next to new ones, one of them broken and one unknown
+    assert run([1, 2, 3, 9]) == ([(7, 2, 0, 2)], 3, 1)
+    assert run([1, 2, 3, 9]) == ([(7, 2, 0, 2)], 3, 1)
+    assert {r.order_id for r in live_log.read_view(spark, roots["live_root"], ("uid", "part_index", "row_index")).collect()} == {"a", "b"}
