@@ -1,10 +1,10 @@
 """Find benchmark passages in documents by SimHash fingerprints of item-sized windows.
 
-A window of a document is as long as a benchmark item. Windows are laid where a document
-and the item share a shingle, since any window similar to the item shares one. The 64-bit
-fingerprints are cut into blocks; two fingerprints within the Hamming radius must agree in
-one block to within ``radius // blocks`` bits, so looking up every block with that many
-bits flipped finds all of them. Weighted shingle similarity then decides.
+A window of a document is as long as a benchmark item. Windows are laid at every start from
+which enough shingles of the item are in reach for the wanted similarity, in whatever order
+they stand. The 64-bit fingerprints are cut into blocks; two fingerprints within the Hamming
+radius must agree in one block to within ``radius // blocks`` bits, so looking up every block
+with that many bits flipped finds all of them. Weighted shingle similarity then decides.
 """
 
 from __future__ import annotations
@@ -27,17 +27,23 @@ BLOCKS = 8
 #: Benchmark items sent to the executors at a time; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 
-_SHINGLES_AT_ONCE = 1 << 20  # in the windows compared together
+_WINDOWS_AT_ONCE = 1 << 18  # fingerprinted together
+_SHARED_AT_ONCE = 1 << 20  # shingles of windows compared together
 _FOUND = "id long, item_id long, similarity double, first_word long, words long"
 
 
-def fingerprints(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
-    """SimHash of each owner's shingles, every occurrence counting once."""
-    out = np.zeros(n, np.uint64)
-    hashed = tx.mix(value)
+def fingerprints(value: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """SimHash of each window of a row of shingles, every occurrence counting once."""
+    out = np.zeros(len(start), np.uint64)
+    n = len(value) + 1
+    inside = np.cumsum(np.bincount(start, minlength=n) - np.bincount(start + size, minlength=n))[:-1] > 0
+    hashed = tx.mix(value[inside])
+    first = np.append(0, np.cumsum(inside))[start]
+    end = first + size
+    ones = np.zeros(len(hashed) + 1, np.int64)
     for bit in range(64):
-        sign = ((hashed >> np.uint64(bit)) & np.uint64(1)).astype(np.float64) * 2 - 1
-        out |= (np.bincount(owner, sign, n) > 0).astype(np.uint64) << np.uint64(bit)
+        np.cumsum((hashed >> np.uint64(bit)) & np.uint64(1), out=ones[1:])
+        out |= (2 * (ones[end] - ones[first]) > size).astype(np.uint64) << np.uint64(bit)
     return out
 
 
@@ -79,19 +85,102 @@ class Benchmark:
     """Shingles, fingerprints and block index of some benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], radius: int, blocks: int):
-        self.ids = np.array([i for i, _ in items], np.int64)
+        self.ids = pa.array([i for i, _ in items], pa.int64())
         found = tx.words(pa.array([t for _, t in items], pa.string()))
         self.words = np.bincount(found.row, minlength=found.rows)
         item, value = tx.shingles(found)
         self.length = np.bincount(item, minlength=found.rows)
         begin = np.cumsum(self.length) - self.length
         place = np.arange(len(item)) - begin[item]
-        order = np.argsort(value, kind="stable")
+        order = np.lexsort((place, item, value))
         self.value, self.item, self.place = value[order], item[order], place[order]
+        new = np.ones(len(item), bool)
+        new[1:] = (self.value[1:] != self.value[:-1]) | (self.item[1:] != self.item[:-1])
+        n = np.diff(np.append(np.flatnonzero(new), len(item)))
+        self.count = np.repeat(n, n)
         self.known = np.zeros(1 << 20, bool)
         self.known[(value & np.uint64(0xFFFFF)).astype(np.int64)] = True
-        self.bags = [np.unique(value[b : b + n], return_counts=True) for b, n in zip(begin, self.length)]
-        self.index = BlockIndex(fingerprints(item, value, found.rows), radius, blocks)
+        self.index = BlockIndex(fingerprints(value, begin, self.length), radius, blocks)
+
+
+def _ranges(low: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers low, low + 1, ... of each range of n, one range after the other."""
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+
+
+def _least(size: np.ndarray, length: np.ndarray, similarity: float) -> np.ndarray:
+    """Shingles that a window and an item must share to be similar."""
+    return np.maximum(np.ceil(similarity / (1 + similarity) * (size + length) - 1e-6).astype(np.int64), 1)
+
+
+class Texts:
+    """Shingles of some texts, and where they hold shingles of benchmark items."""
+
+    def __init__(self, texts: pa.Array, items: Benchmark, similarity: float):
+        self.items, self.similarity = items, similarity
+        found = tx.words(texts)
+        self.row, self.value = tx.shingles(found)
+        self.total = np.bincount(self.row, minlength=found.rows)
+        self.begin = np.cumsum(self.total) - self.total
+        at = np.flatnonzero(items.known[(self.value & np.uint64(0xFFFFF)).astype(np.int64)])
+        low = np.searchsorted(items.value, self.value[at])
+        n = np.searchsorted(items.value, self.value[at], "right") - low
+        self.entry, self.at = _ranges(low, n), np.repeat(at, n)
+
+    def _room(self, at: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Size, first and last start of an item's windows in the texts of some shingles."""
+        row = self.row[at]
+        size = np.minimum(self.items.length[item], self.total[row])
+        return size, self.begin[row], self.begin[row] + self.total[row] - size
+
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(start, size) of all windows to look at, some at a time."""
+        # where a shared shingle has its place in the item; this may also fit an item of another length
+        item = self.items.item[self.entry]
+        size, first, last = self._room(self.at, item)
+        yield np.clip(self.at - self.items.place[self.entry], first, last), size
+        # wherever enough shared shingles are in reach: from each one to the last of those needed
+        at, item = self.at[self.once], item[self.once]
+        size, first, last = self._room(at, item)
+        ahead = np.arange(len(at)) + _least(size, self.items.length[item], self.similarity) - 1
+        end = np.minimum(ahead, len(at) - 1)
+        near = (ahead == end) & (item[end] == item) & (self.row[at[end]] == self.row[at]) & (at[end] - at < size)
+        low, high = np.maximum(at[end] - size + 1, first)[near], np.minimum(at, last)[near]
+        group, size = (item * len(self.total) + self.row[at])[near], size[near]
+        low[1:] = np.where(group[1:] == group[:-1], np.maximum(low[1:], high[:-1] + 1), low[1:])
+        n = np.maximum(high - low + 1, 0)
+        for some in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(n) // _WINDOWS_AT_ONCE)) + 1):
+            yield _ranges(low[some], n[some]), np.repeat(size[some], n[some])
+
+    def passages(self) -> dict[tuple[int, int], tuple[float, int]]:
+        """(similarity, minus the first word) of the best window, by text and item."""
+        self.key, self.once = np.unique(self.items.item[self.entry] * len(self.value) + self.at, return_index=True)
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for windows in self.windows():
+            start, size = np.unique(np.stack(windows), axis=1)
+            prints = fingerprints(self.value, start, size)
+            for k in range(0, len(start), 4096):
+                window, item = self.items.index.near(prints[k : k + 4096])
+                for doc, *hit in self._similar(start[k + window], size[k + window], item):
+                    best[doc, hit[0]] = max(best.get((doc, hit[0]), (0.0, 0)), (hit[1], -hit[2]))
+        return best
+
+    def _similar(self, start: np.ndarray, size: np.ndarray, item: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+        """(text, item, similarity, first word) of those windows that are similar to their item."""
+        first = np.searchsorted(self.key, item * len(self.value) + start)
+        n = np.searchsorted(self.key, item * len(self.value) + start + size) - first
+        full = n >= _least(size, self.items.length[item], self.similarity)
+        start, size, item, first, n = (x[full] for x in (start, size, item, first, n))
+        for some in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(n) // _SHARED_AT_ONCE)) + 1):
+            pair = np.repeat(np.arange(len(some)), n[some])
+            shared = self.entry[self.once[_ranges(first[some], n[some])]]
+            shared, times = np.unique(pair * len(self.items.value) + shared, return_counts=True)
+            pair, shared = np.divmod(shared, max(len(self.items.value), 1))
+            both = np.bincount(pair, np.minimum(times, self.items.count[shared]), len(some))
+            likeness = both / (size[some] + self.items.length[item[some]] - both)
+            good = likeness >= self.similarity
+            doc = self.row[start[some[good]]]
+            yield from zip(doc.tolist(), item[some[good]].tolist(), likeness[good].tolist(), (start[some[good]] - self.begin[doc]).tolist())
 
 
 def _scan(shared, similarity: float):
@@ -99,52 +188,17 @@ def _scan(shared, similarity: float):
         items = shared.value
         for batch in batches:
             for part in tx.pieces(batch, "text"):
-                yield _passages(part, items, similarity)
+                best = Texts(part.column("text"), items, similarity).passages()
+                doc, item = (pa.array([pair[k] for pair in best], pa.int64()) for k in range(2))
+                likeness, first = (pa.array([abs(hit[k]) for hit in best.values()], kind) for k, kind in enumerate((pa.float64(), pa.int64())))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(doc), items.ids.take(item), likeness, first, pa.array(items.words).take(item)],
+                    names=["id", "item_id", "similarity", "first_word", "words"],
+                )
 
     return run
 
 
-def _passages(part: pa.RecordBatch, items: Benchmark, similarity: float) -> pa.RecordBatch:
-    found = tx.words(part.column("text"))
-    row, value = tx.shingles(found)
-    at = np.flatnonzero(items.known[(value & np.uint64(0xFFFFF)).astype(np.int64)])
-    low, high = np.searchsorted(items.value, value[at]), np.searchsorted(items.value, value[at], "right")
-    n = high - low
-    ends = np.cumsum(n)
-    entry = np.repeat(low, n) + np.arange(int(n.sum())) - np.repeat(ends - n, n)
-    at = np.repeat(at, n)
-    # windows as long as the item, laid so that the shared shingles lie on each other
-    total = np.bincount(row, minlength=found.rows)
-    begin = np.cumsum(total) - total
-    size = items.length[items.item[entry]]
-    last = begin[row[at]] + np.maximum(total[row[at]] - size, 0)
-    start = np.clip(at - items.place[entry], begin[row[at]], last)
-    size = np.minimum(size, total[row[at]])
-    windows = np.unique(np.stack([start, size], 1), axis=0) if len(start) else np.zeros((0, 2), np.int64)
-    out = []
-    full = np.cumsum(windows[:, 1]) // _SHINGLES_AT_ONCE
-    for some in np.split(windows, np.flatnonzero(np.diff(full)) + 1):
-        start, size = some.T
-        owner = np.repeat(np.arange(len(start)), size)
-        inside = np.repeat(start, size) + np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-        prints = fingerprints(owner, value[inside], len(start))
-        for window, item in zip(*items.index.near(prints)):
-            keys, counts = np.unique(value[start[window] : start[window] + size[window]], return_counts=True)
-            stored, stored_counts = items.bags[item]
-            _, a, b = np.intersect1d(keys, stored, assume_unique=True, return_indices=True)
-            both = np.minimum(counts[a], stored_counts[b]).sum()
-            likeness = both / (size[window] + items.length[item] - both)
-            if likeness >= similarity:
-                doc = row[start[window]]
-                out.append((doc, items.ids[item], likeness, start[window] - begin[doc], items.words[item]))
-    doc, item, likeness, first, words = zip(*out) if out else ([], [], [], [], [])
-    return pa.RecordBatch.from_arrays(
-        [part.column("id").take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()), pa.array(likeness, pa.float64()),
-         pa.array(first, pa.int64()), pa.array(words, pa.int64())],
-        names=["id", "item_id", "similarity", "first_word", "words"],
-    )
-
-
 def benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
