@@ -14,11 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
-from orderlake.llm.tables import written
 
 SIMILARITY = 0.8
 #: Similar windows differ in about ten bits; short items scatter most.
@@ -199,6 +199,15 @@ def _scan(shared, similarity: float):
     return run
 
 
+def _passes(benchmark: DataFrame, id_col: str, text_col: str, radius: int, blocks: int) -> Iterator[Broadcast]:
+    """The benchmark on the executors, at most about ``ITEMS_PER_PASS`` items at a time; one pass at least."""
+    items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
+    passes = -(-items.count() // ITEMS_PER_PASS) or 1
+    for k in range(passes):
+        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([(r.item_id, r.text) for r in some], radius, blocks))
+
+
 def benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -216,19 +225,14 @@ def benchmark_passages(
     ``first_word`` is the window's first word, from 0. Similarity compares five-word
     shingles with their counts; items of fewer words match only a text made of those words.
     Null and empty texts and items match nothing. Rows without an id, or with a repeated
-    one, count as one document.
+    one, count as one document, and items likewise.
 
     Documents are not shuffled. The benchmark goes to the executors in passes of at most
     ``ITEMS_PER_PASS`` items, so its size is bounded at any time.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).filter("item_id IS NOT NULL AND text IS NOT NULL")
-    passes = -(-items.count() // ITEMS_PER_PASS) or 1
     found = None
-    for k in range(passes):
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
-        shared = spark.sparkContext.broadcast(Benchmark([(r.item_id, r.text) for r in some], radius, blocks))
+    for shared in _passes(benchmark, item_id_col, item_text_col, radius, blocks):
         one = rows.mapInArrow(_scan(shared, similarity), _FOUND)
         found = one if found is None else found.union(one)
     best = F.max_by(F.struct("similarity", "first_word", "words"), F.struct("similarity", -F.col("first_word")))
@@ -240,7 +244,22 @@ def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> Dat
     return benchmark_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, in which no benchmark item was found."""
-    leaks = benchmark_passages(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(written(leaks, "leaks"), id_col, "left_anti").select(docs.columns)
+def _clean(shared: Broadcast, text_col: str, similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.pieces(batch, text_col):
+                keep = np.ones(part.num_rows, bool)
+                keep[[doc for doc, _ in Texts(part.column(text_col), shared.value, similarity).passages()]] = False
+                yield part.filter(pa.array(keep))
+
+    return run
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, in which no benchmark item was found.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for shared in _passes(benchmark, "item_id", "text", RADIUS, BLOCKS):
+        docs = docs.mapInArrow(_clean(shared, text_col, SIMILARITY), docs.schema)
+    return docs
