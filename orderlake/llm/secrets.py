@@ -32,6 +32,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=
 
 RECALL = 0.98
 BEFORE, AFTER, WIDTH, FILTERS = 20, 44, 5, 24
+#: Windows along a candidate begin so far apart; the last one holds at least SHORTEST characters of it.
+STEP, SHORTEST = 8, 16
 
 _CODES = np.full(128, 1, np.int64)
 for _code, _characters in enumerate(("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", " \t\n", "\"'`", ":=", "/", "+", "-", "_", ".,;", "<>()[]{}"), 2):
@@ -52,7 +54,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def window(text: str, start: int, end: int) -> np.ndarray:
     """Codes of the characters from a little before a candidate on; 0 beyond the text."""
-    codes = np.zeros(BEFORE + AFTER, np.int64)
+    codes = np.zeros(BEFORE + AFTER, np.int8)
     low = max(start - BEFORE, 0)
     shown = np.frombuffer(text[low : start + AFTER].encode("ascii", "replace"), np.uint8) & 127
     at = BEFORE - (start - low)
@@ -61,18 +63,38 @@ def window(text: str, start: int, end: int) -> np.ndarray:
     return codes
 
 
+def windows(text: str, start: int, end: int) -> np.ndarray:
+    """Overlapping windows along a whole candidate and past its end; one if it shows both."""
+    if end - start <= AFTER - WIDTH:
+        return window(text, start, end)[None]
+    n = (end - start - SHORTEST) // STEP + 1
+    codes = np.zeros(BEFORE + (n - 1) * STEP + AFTER, np.int8)
+    low = max(start - BEFORE, 0)
+    shown = np.frombuffer(text[low : start - BEFORE + len(codes)].encode("ascii", "replace"), np.uint8) & 127
+    at = BEFORE - (start - low)
+    codes[at : at + len(shown)] = _CODES[shown]
+    out = np.lib.stride_tricks.sliding_window_view(codes, BEFORE + AFTER)[::STEP].copy()
+    left = end - start - STEP * np.arange(n)
+    out[:, BEFORE:] += np.where(np.arange(AFTER) < left[:, None], _PLAIN, 0).astype(np.int8)
+    return out
+
+
 class Network:
-    """Convolution, maximum over places and a logistic unit, with a calibrated threshold."""
+    """Convolution, maximum over places and a logistic unit, with a calibrated threshold.
+
+    A finding has one or more windows, and the one with the highest score counts.
+    """
 
-    def __init__(self, windows: np.ndarray, labels: np.ndarray, recall: float = RECALL, epochs: int = 12, seed: int = 7):
+    def __init__(self, windows: list[np.ndarray], labels: np.ndarray, recall: float = RECALL, epochs: int = 12, seed: int = 7):
         draw = np.random.default_rng(seed)
         order = draw.permutation(len(labels))
         held, used = order[: len(order) // 4], order[len(order) // 4 :]
         self.kernel = draw.normal(0, 0.2, (WIDTH * _INSIDE, FILTERS))
         self.bias, self.out, self.base = np.zeros(FILTERS), draw.normal(0, 0.2, FILTERS), np.zeros(1)
         self._train(windows, labels, used, epochs, draw)
-        self.scale, self.shift = self._calibrate(self.logits(windows[held]), labels[held])
-        secret = np.sort(self.scores(windows[held][labels[held] == 1]))
+        best = self.best([windows[i] for i in held])
+        self.scale, self.shift = self._calibrate(self.logits(best), labels[held])
+        secret = np.sort(self.scores(best[labels[held] == 1]))
         self.threshold = float(secret[int((1 - recall) * len(secret))])
 
     def _spread(self, windows: np.ndarray) -> np.ndarray:
@@ -89,9 +111,12 @@ class Network:
     def _train(self, windows, labels, used, epochs, draw) -> None:
         weights = [self.kernel, self.bias, self.out, self.base]
         moment, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        for _ in range(epochs):
-            for at in np.array_split(draw.permutation(used), max(len(used) // 64, 1)):
-                spread = self._spread(windows[at])
+        long = [i for i in used if len(windows[i]) > 1]
+        first, labels = np.stack([windows[i][0] for i in used]), labels[[*used, *long]]
+        for _ in range(epochs):  # on first windows, and of several also on the best so far
+            best = np.concatenate([first, self.best([windows[i] for i in long])]) if long else first
+            for at in np.array_split(draw.permutation(len(best)), max(len(best) // 64, 1)):
+                spread = self._spread(best[at])
                 pooled, place = self._pooled(spread)
                 error = (1 / (1 + np.exp(-(pooled @ self.out + self.base))) - labels[at]) / len(at)
                 back = error[:, None] * self.out * (pooled > 0)
@@ -118,6 +143,17 @@ class Network:
         parts = [self._pooled(self._spread(windows[i : i + 512]))[0] @ self.out + self.base for i in range(0, len(windows), 512)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
+    def best(self, windows: list[np.ndarray]) -> np.ndarray:
+        """The window with the highest score of each finding."""
+        every = np.concatenate(windows)
+        n = np.array([len(w) for w in windows])
+        begin = np.cumsum(n) - n
+        score = np.zeros(len(every))
+        several = np.repeat(n > 1, n)
+        score[several] = self.logits(every[several])
+        top = np.repeat(np.maximum.reduceat(score, begin), n) == score
+        return every[np.flatnonzero(top)[np.searchsorted(np.flatnonzero(top), begin)]]
+
     def scores(self, windows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(windows) + self.shift, -30, 30)))
 
@@ -163,21 +199,20 @@ def example_findings(n: int = 6000, seed: int = 11) -> list[tuple[str, int, int,
 
 def trained(findings: list[tuple[str, int, int, int]], recall: float = RECALL) -> Network:
     """The network for labelled findings (text, start, end, 1 for a secret)."""
-    windows = np.stack([window(t, a, b) for t, a, b, _ in findings])
-    return Network(windows, np.array([x[3] for x in findings], float), recall)
+    return Network([windows(t, a, b) for t, a, b, _ in findings], np.array([x[3] for x in findings], float), recall)
 
 
 def find(texts: list[str], network: Network) -> list[list[tuple[int, int, int]]]:
     """(start, kind, end) of all secrets in each text; the network judges each candidate."""
     spans = [base_spans(t) for t in texts]
-    asked, windows = [], []
+    asked, shown = [], []
     for i, text in enumerate(texts):
         for m in CANDIDATE.finditer(text):
             if all(m.end() <= a or m.start() >= b for a, _, b in spans[i]):
                 asked.append((i, m.start(), m.end()))
-                windows.append(window(text, m.start(), m.end()))
+                shown.append(windows(text, m.start(), m.end()))
     if asked:
-        for (i, a, b), score in zip(asked, network.scores(np.stack(windows))):
+        for (i, a, b), score in zip(asked, network.scores(network.best(shown))):
             if score >= network.threshold:
                 spans[i].append((a, 3, b))
     return [sorted(s) for s in spans]
