@@ -202,15 +202,29 @@ def trained(findings: list[tuple[str, int, int, int]], recall: float = RECALL) -
     return Network([windows(t, a, b) for t, a, b, _ in findings], np.array([x[3] for x in findings], float), recall)
 
 
+def _uncovered(start: int, end: int, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The candidate, or what sorted spans leave of it in pieces as long as a candidate."""
+    for a, _, b in spans:
+        if a < end and b > start:
+            if a - start >= SHORTEST:
+                yield start, a
+            start = b
+    if end - start >= SHORTEST:
+        yield start, end
+
+
 def find(texts: list[str], network: Network) -> list[list[tuple[int, int, int]]]:
-    """(start, kind, end) of all secrets in each text; the network judges each candidate."""
+    """(start, kind, end) of all secrets in each text.
+
+    The network judges each candidate, and of one that fixed patterns cover in part, the rest.
+    """
     spans = [base_spans(t) for t in texts]
     asked, shown = [], []
     for i, text in enumerate(texts):
         for m in CANDIDATE.finditer(text):
-            if all(m.end() <= a or m.start() >= b for a, _, b in spans[i]):
-                asked.append((i, m.start(), m.end()))
-                shown.append(windows(text, m.start(), m.end()))
+            for start, end in _uncovered(m.start(), m.end(), spans[i]):
+                asked.append((i, start, end))
+                shown.append(windows(text, start, end))
     if asked:
         for (i, a, b), score in zip(asked, network.scores(network.best(shown))):
             if score >= network.threshold:
