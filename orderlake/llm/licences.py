@@ -35,8 +35,51 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("LicenseRef-AllRightsReserved", "All rights reserved."),
+    ("MIT-0", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\""),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
 ]
 
+
+def _bsd() -> Iterator[tuple[str, str]]:
+    """Both licences begin alike; what follows the second condition tells them apart."""
+    for one, two, three in (("1.", "2.", "3."), ("", "", "")):
+        text = (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+            f"{one} Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+            f"{two} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+            "in the documentation and/or other materials provided with the distribution. "
+        )
+        yield "BSD-2-Clause", f"{text} THIS SOFTWARE IS PROVIDED BY"
+        yield "BSD-3-Clause", f"{text} {three} Neither the name of"
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    kinds = [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Library ", "2.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0")]
+    for short, kind, version in kinds:
+        name, number = f"GNU {kind}General Public License", version.removesuffix(".0")
+        for what in ("program", "library"):
+            terms = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+            yield f"{short}-{version}-or-later", f"{terms} as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version."
+            yield f"{short}-{version}-only", f"{terms} as published by the Free Software Foundation, version {number} of the License."
+            yield f"{short}-{version}-only", f"{terms} version {number} as published by the Free Software Foundation."
+        yield f"{short}-{version}-only", f"This work is licensed under the {name}, version {number}."
+        yield f"{short}-{version}-or-later", f"This work is licensed under the {name}, version {number} or later."
+        yield f"{short}-{version}-or-later", f"This work is licensed under the {name}, version {number} or any later version."
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for version, where in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        for parts in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+            full = "-".join(names[x] for x in parts.split("-"))
+            yield f"CC-{parts}-{version}", f"Licensed under CC {parts} {version}."
+            yield f"CC-{parts}-{version}", f"This work is licensed under a Creative Commons {full} {version} {where} License."
+
+
+NOTICES = list(dict.fromkeys([*NOTICES, *_bsd(), *_gnu(), *_creative_commons()]))
+
 _WORD = re.compile(r"\w+")
 _FOUND = "id long, licence string, dice double, start long, end long"
 
