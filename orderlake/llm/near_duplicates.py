@@ -26,7 +26,7 @@ BANDS, ROWS = 48, 8
 BLOCK = 1000
 
 _FIRST_SLAB = 0.125
-_SIGNS = "id long, words long, same_a long, same_b long, bands array<long>"
+_SIGNS = "id long, body long, words long, same_a long, same_b long, bands array<long>"
 
 
 def _counts(rate: float, u: np.ndarray) -> np.ndarray:
@@ -96,9 +96,9 @@ def _sign(bands: int, per_band: int):
                     whole.append((total[ends] - total[ends - n]).view(np.int64))
                 offsets = np.arange(0, found.rows * bands + 1, bands, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(n), *map(pa.array, whole),
+                    [part.column("id"), part.column("body"), pa.array(n), *map(pa.array, whole),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashed.view(np.int64).ravel()))],
-                    names=["id", "words", "same_a", "same_b", "bands"],
+                    names=["id", "body", "words", "same_a", "same_b", "bands"],
                 )
 
     return run
@@ -113,7 +113,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
-    named = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
+    named = lambda x: texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}"))
     both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_compare, "a long, b long, likeness double").filter(F.col("likeness") >= similarity)
 
@@ -132,18 +132,20 @@ def near_duplicates(
     words. Classes are the connected sets of pairs with the given similarity or more. Texts
     that are null or have no words stand alone; those of fewer than five words match as a
     whole. Repeated ids and null ids keep their rows, and rows without an id stand alone.
+    Different texts of one id are classed apart, each by its own copies.
 
-    Equal texts are folded into one first. In each bucket of a band one member, the first
+    Equal texts are folded into one first, which gets a number of its own. In each bucket of a band one member, the first
     in a random order, is compared with the others, and the sets found are joined. Whatever
     still shares a bucket across two sets is then compared in full, so no link is lost to
     the shortcut, and a large group of copies never turns into all of its pairs.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("body"))
     signs = written(rows.mapInArrow(_sign(bands, band_rows), _SIGNS), "signatures")
     known = signs.filter("words > 0 AND id IS NOT NULL")
     same = ["words", "same_a", "same_b"]
-    texts = written(known.groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
-    exact = known.join(texts.select(*same, "rep", "copies"), same).select("id", "rep", "copies")
+    folded = known.groupBy(*same).agg(F.min(F.struct("id", "body")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    texts = written(folded.select(*same, "first.*", "copies", "bands", F.monotonically_increasing_id().alias("rep")), "texts")
+    exact = known.select("id", *same).join(texts.select(*same, "rep", F.col("id").alias("first"), "copies"), same).select("id", "rep", "first", "copies")
 
     entries = texts.select("rep", F.explode("bands").alias("band"))
     leader = F.min(F.struct(F.xxhash64("rep").alias("draw"), F.col("rep").alias("rep")))
@@ -151,8 +153,8 @@ def near_duplicates(
     buckets = written(entries.join(shared.select("band", F.col("first.rep").alias("leader")), "band"), "buckets")
 
     # of texts in no bucket with others, nothing more is read
-    wanted = buckets.select(F.col("rep").alias("id")).distinct()
-    bodies = written(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "bodies")
+    wanted = texts.select("id", "body", "rep").join(buckets.select("rep").distinct(), "rep", "left_semi")
+    bodies = written(rows.join(wanted, ["id", "body"]).select("rep", "text").dropDuplicates(["rep"]), "bodies")
     pairs = buckets.filter("rep <> leader").select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
     links = written(_links(pairs, bodies, similarity), "links")
     sets = linked_sets(links)
@@ -160,10 +162,9 @@ def near_duplicates(
     across = written(_across(buckets, sets, bodies, similarity), "across")
     if not across.isEmpty():
         sets = linked_sets(links.select("a", "b").union(across))
-    classes = (
-        exact.join(sets.select(F.col("node").alias("rep"), "root"), "rep", "left")
-        .select("id", F.coalesce("root", "rep").alias("class_id"), "copies")
-    )
+    placed = sets.select(F.col("node").alias("rep"), "root").join(texts.select("rep", "id"), "rep")
+    named = placed.select("rep", "root").join(placed.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("rep", "class_id")
+    classes = exact.join(named, "rep", "left").select("id", F.coalesce("class_id", "first").alias("class_id"), "copies")
     alone = signs.filter("words = 0 OR id IS NULL").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("copies"))
     return classes.union(alone).select(F.col("id").alias(id_col), "class_id", "copies")
 
@@ -230,7 +231,7 @@ def _across(buckets: DataFrame, sets: DataFrame, bodies: DataFrame, similarity:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "rep", "root", (F.col("root") != F.col("main")).alias("outside"))
     )
-    met = rows.join(bodies.withColumnRenamed("id", "rep"), "rep").select("part", "rep", "root", "outside", "text")
+    met = rows.join(bodies, "rep").select("part", "rep", "root", "outside", "text")
     return met.repartition("part").sortWithinPartitions("part").mapInArrow(_buckets(similarity), "a long, b long")
 
 
