@@ -88,10 +88,10 @@ def _plain(data: bytes, at: int, end: int) -> Iterator[Found]:
 def salvage(data: bytes) -> Iterator[Found]:
     """All records of an archive in order, and the gaps between them.
 
-    Takes plain archives and gzip members, mixed too. A member that fails to unpack, and a
-    record whose length, end or digest is wrong, go to quarantine up to the next member or
-    version line that begins a valid one. ``start`` and ``length`` of records in a member
-    are those of the member.
+    Takes plain archives and gzip members, mixed too. A record whose length, end or digest
+    is wrong goes to quarantine up to the next member or version line that begins a valid
+    one. Of a member that fails to unpack, the records before the damage are kept and the
+    rest is a gap. ``start`` and ``length`` of what is in a member are those of the member.
     """
     at = 0
     while at < len(data):
@@ -99,7 +99,7 @@ def salvage(data: bytes) -> Iterator[Found]:
             end = len(data)
             after = data.find(_MEMBER, at)
             while after >= 0:  # the magic bytes may also stand in a payload
-                if _unpacked(data, after)[0] is not None:
+                if _holds_records(data, after):
                     end = after
                     break
                 after = data.find(_MEMBER, after + 1)
@@ -107,7 +107,7 @@ def salvage(data: bytes) -> Iterator[Found]:
             at = end
             continue
         content, length = _unpacked(data, at)
-        if content is not None:
+        if length:
             for found in _plain(content, 0, len(content)):
                 yield found._replace(start=at, length=length)
             at += length
@@ -117,27 +117,39 @@ def salvage(data: bytes) -> Iterator[Found]:
             member, line = data.find(_MEMBER, after), _VERSION.search(data, after)
             choices = [x for x in (member, line.start() if line else -1) if x >= 0]
             after = min(choices, default=len(data))
-            if after == len(data) or (_unpacked(data, after)[0] is not None if after == member else _record(data, after).problem is None):
+            if after == len(data) or (_holds_records(data, after) if after == member else _record(data, after).problem is None):
                 break
             after += 1
-        yield Found(at, after - at, "member does not unpack", {}, b"")
+        found = list(_plain(content, 0, len(content)))
+        if found and (found[-1].problem or len(found) == 1 and found[0].length == len(content)):
+            found.pop()  # the record in which the damage lies; the checksum of a single one speaks of it alone
+        for one in [*found, Found(0, 0, "member does not unpack", {}, b"")]:
+            yield one._replace(start=at, length=after - at)
         at = after
 
 
-def _unpacked(data: bytes, at: int) -> tuple[bytes | None, int]:
-    """Content and packed length of the gzip member at a place, or None if it is damaged."""
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content and packed length of the gzip member at a place; if damaged, what comes before that, and 0."""
     unpack = zlib.decompressobj(31)
-    out = []
-    try:
-        for begin in range(at, len(data), 1 << 20):
-            out.append(unpack.decompress(data[begin : begin + (1 << 20)]))
+    out, place = [], at
+    for step in (1 << 20, 1 << 10, 1):  # an error takes all that its step unpacked, so smaller ones follow
+        while place < len(data):
+            before = unpack.copy()
+            try:
+                out.append(unpack.decompress(data[place : place + step]))
+            except zlib.error:
+                unpack = before
+                break
+            place = min(place + step, len(data))
             if unpack.eof:
-                content = b"".join(out)
-                whole = begin + min(1 << 20, len(data) - begin) - len(unpack.unused_data) - at
-                return (content, whole) if not content or _VERSION.match(content) else (None, 0)
-    except zlib.error:
-        pass
-    return None, 0
+                return b"".join(out), place - len(unpack.unused_data) - at
+    return b"".join(out), 0
+
+
+def _holds_records(data: bytes, at: int) -> bool:
+    """Whether a gzip member begins at a place, with a valid record or empty."""
+    content, length = _unpacked(data, at)
+    return bool(length and not content) or any(f.problem is None for f in _plain(content, 0, len(content)))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,3 +143,18 @@ def test_salvage_of_deliberately_damaged_archives(pack):
     assert [f.headers.get("warc-record-id") for f in cut] == [*names[:4], None]
     assert sum(f.length for f in cut) == len(b"".join(parts)) - 7
     assert list(warc.salvage(b"")) == []
+
+
+def test_salvage_of_deliberately_damaged_members_of_many_records():
+    draw = random.Random(8)
+    records = [record(i, b"%x" % draw.getrandbits(40_000)) for i in range(6)]
+    seen = lambda data: [f.headers.get("warc-record-id") for f in warc.salvage(data)]
+    names = [f"<urn:page:{i}>" for i in range(6)]
+    packed = gzip.compress(b"".join(records))
+    assert seen(packed[: len(packed) * 3 // 4]) == [*names[:4], None]
+    wrong_sum = packed[:-8] + bytes([packed[-8] ^ 0xFF]) + packed[-7:]
+    assert seen(wrong_sum) == [*names, None]
+    headless = gzip.compress(b"".join(records)[3:])
+    assert seen(headless) == [None, *names[1:]]
+    after = gzip.compress(record(9, b"after"))
+    assert seen(packed[: len(packed) // 2] + headless + after) == [*names[:2], None, None, *names[1:], "<urn:page:9>"]
