@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
+from collections import Counter
 
 import pytest
 
-from orderlake.llm import repeated_lines
+from orderlake.llm import repeated_lines, spellings
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -68,3 +70,56 @@ def test_line_digests_of_the_tables(spark, data_root):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     expected = {(d, n, lost, hashlib.sha256(t.encode()).hexdigest()) for d, n, lost, t in kept_lines(rows)}
     assert {tuple(r) for r in repeated_lines.drop_repeated_lines(spark, folder).collect()} == expected
+
+
+def one_edit(a, b):
+    """Whether one inserted, deleted or replaced letter turns a into b."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def variants(texts):
+    """Brute force: word -> (form, root, n, n_near, form_n)."""
+    n = Counter(w for t in texts for w in re.findall("[a-z\u00C0-\u00FF]+", ascii_lower(t or "")) if len(w) >= 6)
+    n = {w: c for w, c in n.items() if c >= 5}
+    near = {w: [v for v in n if one_edit(v, w)] for w in n}
+    best = {w: min(near[w], key=lambda v: (-n[v], v)) for w in n if near[w]}
+    form = {w: v for w, v in best.items() if n[v] >= 5 * n[w]}
+
+    def root(w):
+        return root(form[w]) if w in form else w
+
+    return {w: (form.get(w), root(w), n[w], len(near[w]), n.get(form.get(w))) for w in n}
+
+
+def word_texts():
+    draw = random.Random(8)
+    texts = [None, "", "no words", "Straße STRASSE stra\u00dfe " * 5, "Élèves élèves Élèves " * 9, "\u00d7\u00f7\u00e9\u00e9\u00e9\u00e9 " * 6]
+    for base in ("letters", "aaaaaa", "abcabcabc", "wonderful", "étéétéé"):
+        times = 2000
+        while times >= 5:
+            texts.append(" ".join([base] * times))
+            at = draw.randrange(len(base))
+            base = draw.choice([base[:at] + base[at + 1 :], base[:at] + draw.choice("abé") + base[at:], base[:at] + draw.choice("abé") + base[at + 1 :]])
+            times //= draw.choice([2, 5, 6])
+    stem = ["common" + "".join(draw.choice("abc") for _ in range(draw.randrange(4, 7))) for _ in range(300)]
+    return texts + [" ".join(w for w in stem for _ in range(draw.randrange(4, 60)))]
+
+
+@pytest.mark.parametrize("hot_words", [3, 1000])
+def test_near_words_match_brute_force(spark, hot_words):
+    n = {w: v[2] for w, v in variants(word_texts()).items()}
+    found = spellings.near_words(spark.createDataFrame(list(n.items()), "word string, n long"), hot_words).collect()
+    assert len(found) == len({frozenset(r[:2]) for r in found}) and all((r.n_a, r.n_b) == (n[r.a], n[r.b]) for r in found)
+    assert {frozenset(r[:2]) for r in found} == {frozenset((v, w)) for v in n for w in n if one_edit(v, w)}
+
+
+def test_spelling_variants_match_brute_force(spark):
+    texts = word_texts()
+    docs = spark.createDataFrame([(t, "x", 1) for t in texts], "text string, word string, n int").repartition(4)
+    got = spellings.spelling_variants(docs).collect()
+    assert {r.word: tuple(r)[1:] for r in got} == variants(texts) and len(got) == len(variants(texts))
+    assert spellings.spelling_variants(docs.limit(0)).collect() == []
