@@ -1,13 +1,14 @@
 """Repeated lines, spelling variants and token alignment on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from orderlake.llm import repeated_lines, spellings
+from orderlake.llm import alignment, repeated_lines, spellings
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -123,3 +124,66 @@ def test_spelling_variants_match_brute_force(spark):
     got = spellings.spelling_variants(docs).collect()
     assert {r.word: tuple(r)[1:] for r in got} == variants(texts) and len(got) == len(variants(texts))
     assert spellings.spelling_variants(docs.limit(0)).collect() == []
+
+
+@pytest.fixture(scope="module")
+def tokenizers():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return alignment.Tokenizers.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def aligned(texts, tokenizers):
+    """Brute force over whole texts: per text (n_a, n_b, n_groups, n_links, n_best, count_sum, groups)."""
+    a, b = alignment.ByteLevel(tokenizers.a), alignment.Pieces(tokenizers.b)
+    found = []
+    for text in texts:
+        tokens = []
+        for of in (a, b):
+            end, spans = 0, []
+            for i in of.encode([text or ""])[0]:
+                spans.append((i, end, end + len(of.bytes[i])))
+                end += len(of.bytes[i])
+            good = b"".join(of.bytes[i] for i, *_ in spans) == b" " + (text or "").encode()
+            tokens.append(spans if good and text else None)
+        if None in tokens:
+            found.append(([], [], []))
+            continue
+        cuts = sorted({e for *_, e in tokens[0]} & {e for *_, e in tokens[1]})
+        inside = lambda spans, low, high: ",".join(str(i) for i, s, e in spans if low <= s < high)
+        group = [f"{inside(tokens[0], low, high)}|{inside(tokens[1], low, high)}" for low, high in zip([0, *cuts], cuts)]
+        found.append((tokens, group, [(x, y) for x, s, e in tokens[0] for y, t, f in tokens[1] if s < f and t < e]))
+    count = Counter(pair for *_, pairs in found for pair in pairs)
+    best = {}
+    for (_, y), n in count.items():
+        best[y] = max(n, best.get(y, 0))
+    size = lambda tokens: tuple(map(len, tokens)) if tokens else (0, 0)
+    return [
+        (*size(tokens), len(group), len(pairs), sum(count[p] == best[p[1]] for p in pairs), sum(count[p] for p in pairs), ";".join(group))
+        for tokens, group, pairs in found
+    ]
+
+
+def token_texts():
+    draw = random.Random(5)
+    words = ["the", "aligned", "tokenization", "naïve", "日本語の文章", "🙂", "👩‍👩‍👧", "x" * 40, "1234567", "don't", "</s>", "<|endoftext|>", "<0x41>", "\u2581", "Ünïcödé"]
+    gaps = [" "] * 9 + ["  ", "\n", " \n ", "\t", "\u00a0", "   "]
+    texts = ["".join(draw.choice(words[: 13 if i % 4 else 15]) + draw.choice(gaps) for _ in range(draw.randrange(1, 30))) for i in range(80)]
+    return texts + [None, "", " ", "\n", " lead", "trail ", "a\x00b", "same text", "same text", "long text " * 400]
+
+
+@pytest.mark.parametrize("sent_pairs", [1 << 20, 12])
+def test_alignment_matches_brute_force(spark, tokenizers, sent_pairs):
+    texts = token_texts()
+    docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, row int, pair string").repartition(3)
+    got = {r.doc_id: tuple(r)[1:] for r in alignment.alignment_statistics(docs, tokenizers, sent_pairs=sent_pairs).collect()}
+    expected = aligned(texts, tokenizers)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest() if text else ""
+    assert got == {i: (*rest, digest(text)) for i, (*rest, text) in enumerate(expected)}
+    assert {r.doc_id: r.groups for r in alignment.token_groups(docs, tokenizers).collect()} == {i: e[-1] for i, e in enumerate(expected)}
+    assert sum(e[0] == 0 for e in expected) < len(texts) / 2
+
+
+def test_no_documents_have_no_alignment(spark, tokenizers):
+    assert alignment.alignment_statistics(spark.createDataFrame([], "doc_id long, text string"), tokenizers).collect() == []
