@@ -15,10 +15,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,40 @@ SENT_PAIRS = 1 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A task forgets the words it knows once they have this many links.
-_KNOWN_LINKS = 1 << 21
+_KNOWN_LINKS = 1 << 22
+_TEXT_WORDS = 64
 _STATISTICS = "n_a long, n_b long, n_groups long, n_links long"
 
 
-class ByteLevel:
+class Vocabulary:
+    """A tokenizer with the bytes of each of its ids; ``encode`` sets a space before each text."""
+
+    def __init__(self, entries: dict[int, bytes]):
+        self.bytes = [entries.get(i, b"") for i in range(max(entries) + 1)]
+        self.size = np.array([len(entry) for entry in self.bytes])
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def gives_back(self, text: str, ids: list[int]) -> bool:
+        return b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode("utf-8", "replace")
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """All tokens of words without outer white space and the place of the word of each.
+
+        Many words are encoded as one text, since no token reaches over a single space. None
+        if the words are not given back.
+        """
+        texts = [" ".join(words[i : i + _TEXT_WORDS]) for i in range(0, len(words), _TEXT_WORDS)]
+        ids = list(chain.from_iterable(self.encode(texts)))
+        if words and not self.gives_back(" ".join(texts), ids):
+            return None
+        token = np.array(ids, np.int64)
+        end = np.cumsum(np.asarray(pc.binary_length(pa.array(words, pa.string())), np.int64) + 1)
+        return token, np.searchsorted(end, np.cumsum(self.size[token]) - self.size[token], "right")
+
+
+class ByteLevel(Vocabulary):
     """A byte-level vocabulary of a tokenizers JSON file; texts are encoded after a space."""
 
     def __init__(self, vocabulary: str):
@@ -47,14 +78,14 @@ class ByteLevel:
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         hidden = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        entries = sorted((i, entry) for entry, i in self.model.get_vocab().items())
-        self.bytes = {i: bytes(byte[c] for c in entry) if all(c in byte for c in entry) else entry.encode() for i, entry in entries}
+        entries = self.model.get_vocab().items()
+        super().__init__({i: bytes(byte[c] for c in entry) if all(c in byte for c in entry) else entry.encode() for entry, i in entries})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.model.encode_batch([" " + text for text in texts], add_special_tokens=False)]
 
 
-class Pieces:
+class Pieces(Vocabulary):
     """A sentencepiece model that sets a space before each text and writes spaces as U+2581."""
 
     def __init__(self, model: bytes):
@@ -62,9 +93,8 @@ class Pieces:
 
         self.model = SentencePieceProcessor(model_proto=model)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = {
-            i: bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
-        }
+        whole = lambda i, name: bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+        super().__init__({i: whole(i, name) for i, name in enumerate(names)})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
@@ -91,15 +121,32 @@ def links(a_start: np.ndarray, a_end: np.ndarray, b_start: np.ndarray, b_end: np
     return np.repeat(np.arange(len(a_start)), n), _ranges(first, n)
 
 
+class _Numbers(dict):
+    """Numbers words as they are first asked for, and lists those not learnt yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class Aligner:
     """Words met so far with their groups and linked ids, by number."""
 
-    def __init__(self, a: ByteLevel, b: Pieces):
-        self.a, self.b = a, b
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self.both = a, b
+        most = max(len(a.bytes), len(b.bytes))
+        # each id in decimal, followed by the mark of what comes next: an id of the same
+        # tokenizer, of the other one, of the next group or of the next word
+        self.marked = [f"{i}{mark}" for i in range(most) for mark in ",|;\n"]
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = _Numbers()
         self.groups: list[str] = []
         self.counts = np.zeros((0, 4), np.int64)  # tokens of A and B, groups, links; all 0 if not aligned
         self.pairs = np.zeros(0, np.int64)  # linked ids of all words in order, A's above 32 bits of B's
@@ -107,43 +154,50 @@ class Aligner:
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and the place of the first word of each text."""
         cut = [_CUT.split(text or "") for text in texts]
-        new = list(dict.fromkeys(word for words in cut for word in words if word not in self.numbers))
-        if new:
-            self._learn(new)
         n = np.array([len(words) for words in cut])
-        return np.fromiter((self.numbers[word] for words in cut for word in words), np.int64, n.sum()), np.cumsum(n) - n
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, n.sum())
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+        return numbers, np.cumsum(n) - n
+
+    def _tokens(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Tokens of both tokenizers with the place of their word, without words not given back."""
+        inner = np.array([i for i, word in enumerate(words) if word and not (word[0].isspace() or word[-1].isspace())], np.int64)
+        found = [of.encode_words([words[i] for i in inner]) for of in self.both]
+        if found[0] is None or found[1] is None:  # a word is not given back: look at each
+            inner, found = inner[:0], [(inner[:0], inner[:0])] * 2
+        rest = np.setdiff1d(np.arange(len(words)), inner)
+        alone = [words[i] for i in rest]
+        ids = [of.encode(alone) for of in self.both]
+        good = [i for i, word in enumerate(alone) if word and all(of.gives_back(word, some[i]) for of, some in zip(self.both, ids))]
+        tokens, places = [], []
+        for (token, place), some in zip(found, ids):
+            n = np.array([len(some[i]) for i in good], np.int64)
+            place = np.concatenate([inner[place], np.repeat(rest[good], n)])
+            order = np.argsort(place, kind="stable")
+            tokens.append(np.concatenate([token, np.array([t for i in good for t in some[i]], np.int64)])[order])
+            places.append(place[order])
+        return tokens, places
 
     def _learn(self, words: list[str]) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        ids = [self.a.encode(words), self.b.encode(words)]
-        for i, word in enumerate(words):
-            whole = b" " + word.encode("utf-8", "replace")
-            if not word or any(b"".join(map(of.bytes.__getitem__, found[i])) != whole for of, found in zip((self.a, self.b), ids)):
-                ids[0][i] = ids[1][i] = []
-        word, token, start, end = [], [], [], []
-        for of, found in zip((self.a, self.b), ids):
-            flat = [i for some in found for i in some]
-            size = np.fromiter((len(of.bytes[i]) for i in flat), np.int64, len(flat))
-            word.append(np.repeat(np.arange(len(words)), [len(some) for some in found]))
-            token.append(np.array(flat, np.int64))
-            end.append(np.cumsum(size))
-            start.append(end[-1] - size)
+        token, word = self._tokens(words)
+        end = [np.cumsum(of.size[ids]) for of, ids in zip(self.both, token)]
+        start = [e - of.size[ids] for of, ids, e in zip(self.both, token, end)]
         kind = np.repeat([0, 1], [len(t) for t in token])
         group = groups(np.concatenate(start), np.concatenate(end), kind)
         a, b = links(start[0], end[0], start[1], end[1])
         self.pairs = np.concatenate([self.pairs, token[0][a] << 32 | token[1][b]])
 
-        word, token = np.concatenate(word), np.concatenate(token)
         order = np.lexsort((kind, group))
-        last = np.ones(len(order), bool)
-        last[:-1] = np.diff(group[order]) > 0
+        word_of = np.concatenate(word)[order]
+        last = np.append(np.diff(group[order]) > 0, True)[: len(order)]
         count = lambda which: np.bincount(which, minlength=len(words))
-        counts = np.column_stack([count(word[kind == 0]), count(word[kind == 1]), count(word[order[last]]), count(word[kind == 0][a])])
+        counts = np.column_stack([count(word[0]), count(word[1]), count(word_of[last]), count(word[0][a])])
         self.counts = np.concatenate([self.counts, counts])
-        # after each token: the next of its tokenizer, the other's, the next group or the next word
-        mark = np.where(last, 2, np.append(np.diff(kind[order]), 0))
-        mark[last & (np.append(np.diff(word[order]), 1) > 0)] = 3
-        text = iter("".join(str(i) + ",|;\n"[m] for i, m in zip(token[order].tolist(), mark.tolist())).split("\n"))
+        mark = np.where(last, 2, np.append(np.diff(kind[order]), 0)[: len(order)])
+        mark[last & np.append(np.diff(word_of) > 0, True)[: len(order)]] = 3
+        text = iter("".join(map(self.marked.__getitem__, (np.concatenate(token)[order] * 4 + mark).tolist())).split("\n"))
         self.groups += [next(text) if n else "" for n in counts[:, 0].tolist()]
 
     def totals(self, numbers: np.ndarray, first: np.ndarray, values: np.ndarray) -> np.ndarray:
