@@ -12,6 +12,7 @@ pair of linked ids, the second time to look the counts up.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -30,7 +31,7 @@ from orderlake.llm.text import pieces
 #: Frequent pairs of ids whose counts every task gets; counts of others are joined.
 SENT_PAIRS = 1 << 20
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT, _WIDE_GAP = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|\A\s|\s\Z")
 #: A task forgets the words it knows once they have this many links.
 _KNOWN_LINKS = 1 << 22
 _TEXT_WORDS = 64
@@ -100,6 +101,11 @@ class Pieces(Vocabulary):
         return self.model.encode(texts, num_threads=1)
 
 
+def cut_words(text: str) -> list[str]:
+    """Cut a text at single spaces between other characters."""
+    return _CUT.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+
+
 def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, n numbers each, one after the other."""
     return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -153,7 +159,7 @@ class Aligner:
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and the place of the first word of each text."""
-        cut = [_CUT.split(text or "") for text in texts]
+        cut = [cut_words(text or "") for text in texts]
         n = np.array([len(words) for words in cut])
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, n.sum())
         if self.numbers.new:
@@ -203,7 +209,7 @@ class Aligner:
     def totals(self, numbers: np.ndarray, first: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Sums of a value of each word over the words of each text; 0 for texts that cannot be aligned."""
         whole = np.logical_and.reduceat(self.counts[numbers, 0] > 0, first)
-        return np.add.reduceat(values[numbers], first, axis=0) * (whole if values.ndim == 1 else whole[:, None])
+        return np.add.reduceat(values[numbers], first, axis=0) * whole[:, None]
 
 
 class Tokenizers(NamedTuple):
@@ -223,7 +229,7 @@ class Tokenizers(NamedTuple):
 
 def _texts(batches: Iterator[pa.RecordBatch], aligner: Aligner, forgetting: Callable[[], object] = lambda: None) -> Iterator[tuple]:
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", 1 << 21):
             yield part, *aligner.read(part.column("text").to_pylist())
             if len(aligner.pairs) > _KNOWN_LINKS:
                 forgetting()
@@ -294,6 +300,36 @@ def _frequent(counts: DataFrame, most: int) -> tuple[Column, pa.Table]:
     return size >= limit, counts.filter(size >= limit).toArrow().sort_by("pair")
 
 
+class KnownCounts:
+    """Counts of frequent pairs, summed over the links of each word that a task has met."""
+
+    def __init__(self, pair: np.ndarray, n: np.ndarray, best: np.ndarray):
+        self.pair, self.n, self.best = pair, np.append(n, 0), np.append(best, False)
+        self.forget()
+
+    def forget(self) -> None:
+        self.sums = np.zeros((0, 3), np.int64)  # count, best links and links of rare pairs
+        self.links, self.rare = 0, np.zeros(0, np.int64)
+
+    def follow(self, aligner: Aligner) -> None:
+        """Look up the links of words that are new to the aligner."""
+        new, size = aligner.pairs[self.links :], aligner.counts[len(self.sums) :, 3]
+        at = np.searchsorted(self.pair, new)
+        rare = np.append(self.pair, -1)[at] != new
+        at[rare] = len(self.pair)
+        total = np.zeros((len(new) + 1, 3), np.int64)
+        np.cumsum(np.column_stack([self.n[at], self.best[at], rare]), axis=0, out=total[1:])
+        end = np.cumsum(size)
+        self.sums = np.concatenate([self.sums, total[end] - total[end - size]])
+        self.links, self.rare = len(aligner.pairs), np.concatenate([self.rare, new[rare]])
+
+    def rest(self, numbers: np.ndarray) -> np.ndarray:
+        """The rare pairs of words, in order."""
+        n = self.sums[:, 2]
+        numbers = numbers[n[numbers] > 0]
+        return self.rare[_ranges((np.cumsum(n) - n)[numbers], n[numbers])]
+
+
 def alignment_statistics(
     docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id", text_col: str = "text", sent_pairs: int = SENT_PAIRS
 ) -> DataFrame:
@@ -312,30 +348,17 @@ def alignment_statistics(
     shared = spark.sparkContext.broadcast((tokenizers, *(table.column(c).to_numpy() for c in ("pair", "n", "best"))))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
-
-        tokenizers, pair, n, best = shared.value
-        aligner, known = tokenizers.aligner(), [np.zeros((0, 3), np.int64)]
-        for part, numbers, first in _texts(batches, aligner, lambda: known.__setitem__(0, known[0][:0])):
-            new = aligner.pairs[len(known[0]) :]
-            at = np.searchsorted(pair, new)
-            hit = np.append(pair, -1)[at] == new
-            found = [np.where(hit, np.append(v, 0)[at], 0) for v in (n, best)]
-            known[0] = np.concatenate([known[0], np.column_stack([*found, ~hit])])
-            end = np.cumsum(aligner.counts[:, 3])
-            start = end - aligner.counts[:, 3]
-            sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(known[0], axis=0)])
-            of_word = np.column_stack([aligner.counts, sums[end] - sums[start]])
-            total = aligner.totals(numbers, first, of_word)
-
-            whole = np.repeat(total[:, 0] > 0, np.diff(np.append(first, len(numbers))))
-            rare = numbers[whole & (of_word[numbers, 6] > 0)]
-            places = np.flatnonzero(known[0][:, 2])
-            rest = aligner.pairs[places[_ranges(sums[start[rare], 2], of_word[rare, 6])]]
-            ends = np.append(0, np.cumsum(total[:, 6])).astype(np.int32)
+        tokenizers, *counts = shared.value
+        aligner, known = tokenizers.aligner(), KnownCounts(*counts)
+        for part, numbers, first in _texts(batches, aligner, known.forget):
+            known.follow(aligner)
+            total, of_rare = aligner.totals(numbers, first, aligner.counts), aligner.totals(numbers, first, known.sums)
+            rest = known.rest(numbers[np.repeat(total[:, 0] > 0, np.diff(np.append(first, len(numbers))))])
+            ends = np.append(0, np.cumsum(of_rare[:, 2])).astype(np.int32)
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _joined(aligner, numbers, first)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("id"), *(pa.array(c) for c in total.T[:6]), pa.array(digests, pa.string()), pa.ListArray.from_arrays(ends, rest)],
+                [part.column("row"), part.column("id"), *map(pa.array, total.T), *map(pa.array, of_rare.T[:2]), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(ends, rest)],
                 names=["row", "id", "n_a", "n_b", "n_groups", "n_links", "sum", "best", "groups_sha256", "rest"],
             )
 
