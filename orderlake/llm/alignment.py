@@ -31,7 +31,7 @@ from orderlake.llm.text import pieces
 #: Frequent pairs of ids whose counts every task gets; counts of others are joined.
 SENT_PAIRS = 1 << 20
 
-_CUT, _WIDE_GAP = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|\A\s|\s\Z")
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A task forgets the words it knows once they have this many links.
 _KNOWN_LINKS = 1 << 22
 _TEXT_WORDS = 64
@@ -102,8 +102,9 @@ class Pieces(Vocabulary):
 
 
 def cut_words(text: str) -> list[str]:
-    """Cut a text at single spaces between other characters."""
-    return _CUT.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+    """Cut a text at single spaces, which stand between other characters."""
+    words = text.split(" ")
+    return _CUT.split(text) if "" in words else words
 
 
 def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
