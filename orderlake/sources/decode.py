@@ -11,6 +11,8 @@ import csv
 import datetime as _dt
 import decimal
 import email
+import email.header
+import email.message
 import email.policy
 import io
 import json
@@ -26,16 +28,49 @@ csv.field_size_limit(sys.maxsize)
 _UUENCODED = ("x-uuencode", "uuencode", "uue", "x-uue")
 
 
+def _headers(part) -> tuple[str, str | None, str | None]:
+    """Content type, disposition and filename; raises what a malformed header makes the parser raise."""
+    part.get("content-transfer-encoding")  # read again when the body is decoded
+    return part.get_content_type(), part.get_content_disposition(), part.get_filename()
+
+
+def _plain_name(name: str | None) -> str | None:
+    """A filename that the older parser left with encoded words, decoded where it can be."""
+    try:
+        return None if name is None else str(email.header.make_header(email.header.decode_header(name)))
+    except Exception:
+        return name
+
+
+def _parsed(content: bytes, policy) -> list:
+    try:
+        return list(email.message_from_bytes(content, policy=policy).walk())
+    except Exception:  # the parser reads some headers while it looks for parts
+        return []
+
+
 def walk_parts(content: bytes):
     """Yield (part_index, content_type, disposition, filename, part) depth first,
-    the message itself first, descending into enclosed messages."""
-    msg = email.message_from_bytes(content, policy=email.policy.default)
-    for index, part in enumerate(msg.walk()):
+    the message itself first, descending into enclosed messages.
+
+    Where the standard parser fails on a malformed header, the older, more lenient one
+    reads the part instead. A message that neither can read is one part without a name."""
+    parts, lenient = _parsed(content, email.policy.default), None
+    if not parts:
+        parts = lenient = _parsed(content, email.policy.compat32) or [email.message.Message()]
+    for index, part in enumerate(parts):
         try:
-            filename = part.get_filename()
-        except Exception:  # a malformed header leaves the name unknown
-            filename = None
-        yield index, part.get_content_type(), part.get_content_disposition(), filename, part
+            content_type, disposition, filename = _headers(part)
+        except Exception:
+            lenient = lenient or _parsed(content, email.policy.compat32)
+            part = lenient[index] if index < len(lenient) else email.message.Message()
+            try:
+                content_type, disposition, filename = _headers(part)
+            except Exception:
+                content_type, disposition, filename = part.get_content_type(), None, None
+        if lenient and part is lenient[min(index, len(lenient) - 1)]:
+            filename = _plain_name(filename)
+        yield index, content_type, disposition, filename, part
 
 
 def extension(filename: str | None) -> str | None:
@@ -170,7 +205,7 @@ def decode_payload(ext: str, payload: bytes):
     """(columns, rows, error) for one attachment; rows are dicts of cell text."""
     try:
         columns, rows = _DECODERS[ext](payload)
+        text_rows = [{f: cell_text(r.get(f)) for f in ORDER_FIELDS} for r in rows]
+        return [str(c) for c in columns], text_rows, None
     except Exception as exc:  # one bad file fails alone
         return [], [], f"{type(exc).__name__}: {exc}"
-    text_rows = [{f: cell_text(r.get(f)) for f in ORDER_FIELDS} for r in rows]
-    return [str(c) for c in columns], text_rows, None

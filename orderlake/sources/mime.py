@@ -9,6 +9,7 @@ in few row groups gives few tasks; repartition it on uid before calling if need
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from orderlake.schema import DECODED_ROW_SCHEMA, ORDER_FIELDS, SUPPORTED_EXTENSI
 from orderlake.sources import decode
 
 _BATCH_ROWS, _BATCH_BYTES = 2048, 16 << 20
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 PART_SCHEMA = T.StructType(
     [
@@ -49,6 +51,20 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def _storable(value):
+    """Halves of surrogate pairs, as cut emoji leave them, cannot be stored; they become U+FFFD."""
+    if isinstance(value, str):
+        return _HALF_PAIR.sub("\ufffd", value)
+    return [_storable(v) for v in value] if isinstance(value, list) else value
+
+
+def _record_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    try:
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+    except UnicodeEncodeError:
+        return pa.RecordBatch.from_pylist([{k: _storable(v) for k, v in row.items()} for row in rows], schema=schema)
+
+
 def _batched(rows: Iterator[dict], schema: T.StructType) -> Iterator[pa.RecordBatch]:
     arrow = _arrow_schema(schema)
     buf: list[dict] = []
@@ -57,10 +73,10 @@ def _batched(rows: Iterator[dict], schema: T.StructType) -> Iterator[pa.RecordBa
         buf.append(row)
         size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
         if len(buf) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(buf, schema=arrow)
+            yield _record_batch(buf, arrow)
             buf, size = [], 0
     if buf:
-        yield pa.RecordBatch.from_pylist(buf, schema=arrow)
+        yield _record_batch(buf, arrow)
 
 
 def _messages(batches: Iterator[pa.RecordBatch]):
