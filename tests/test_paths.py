@@ -62,8 +62,8 @@ def test_gold_modes(spark, scratch):
     assert gold.read_gold(spark, first).count() == rows.count()
     gold.write_gold(spark, rows, first, "append")
     assert gold.read_gold(spark, first).count() == 2 * rows.count()
-    fresh = gold.write_gold(spark, rows, first, "overwrite")
-    assert fresh != first and gold.read_gold(spark, fresh).count() == rows.count()
+    gold.write_gold(spark, rows, first, "overwrite")
+    assert gold.read_gold(spark, first).count() == rows.count()
     assert gold.write_gold(spark, rows.limit(0), f"{scratch}/empty", "append") == f"{scratch}/empty"
 
 

@@ -57,7 +57,7 @@ def test_publishing_other_gold_shows_exactly_that(spark, scratch):
     kinds = "order_id string, customer_id string, product string, category string, quantity int, unit_price double, order_date string, status string, order_date_clean date"
     for orders in ([("a", DAY), ("b", datetime.date(2025, 3, 2))], [("c", DAY)]):
         location = gold.write_gold(spark, spark.createDataFrame([row(*o) for o in orders], kinds), f"{scratch}/gold", "overwrite")
-        assert location.startswith(f"{scratch}/gold/")
+        assert location == f"{scratch}/gold"
         table = gold.publish_gold_table(spark, f"{scratch}/gold", "repeated", "other")
         assert sorted(r.order_id for r in table.collect()) == [o for o, _ in orders]
         assert gold.read_gold(spark, f"{scratch}/gold").count() == len(orders)
