@@ -115,9 +115,9 @@ def update_live_view(current: DataFrame, latest: DataFrame) -> DataFrame:
 
 def live_changes(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Items the new rows insert or change relative to the stored view."""
-    old = current.select("order_id", F.col("status").alias("old_status"), F.col("total").alias("old_total"))
+    old = current.select("order_id", F.lit(True).alias("_stored"), F.col("status").alias("old_status"), F.col("total").alias("old_total"))
     joined = latest.join(old, "order_id", "left")
-    is_new = F.col("old_status").isNull() & F.col("old_total").isNull()
+    is_new = F.col("_stored").isNull()
     changed = ~F.col("status").eqNullSafe(F.col("old_status")) | ~F.col("total").eqNullSafe(F.col("old_total"))
     change = F.when(is_new, F.lit("insert")).when(changed, F.lit("update"))
     return (

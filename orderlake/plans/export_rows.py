@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, history, reports
 from orderlake.sources.tables import read_table
-from orderlake.storage import scratch_path
+from orderlake.storage import add_run, scratch_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, quarantine_root: str | Non
     rejected = cleaning.rejected_rows(rows).select(
         "file_id", "row_index", "reason", "order_id", "product", "order_date"
     )
-    root = quarantine_root or scratch_path(spark, "rejected_rows")
-    rejected.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    return add_run(rejected, quarantine_root or scratch_path(spark, "rejected_rows"))
 
 
 def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from orderlake.operators import history, live
 from orderlake.operators.cleaning import EXPORT_ARRIVAL
 from orderlake.plans import live_log
 from orderlake.sources.tables import read_table
-from orderlake.storage import scratch_path
+from orderlake.storage import add_run, scratch_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,7 @@ def live_reject_malformed(spark: SparkSession, data_dir: str, quarantine_root: s
     bad = live.live_reject_malformed(live.coerce_amounts(keyed)).select(
         "file_id", "row_index", "order_id", "reason", "quantity", "unit_price"
     )
-    root = quarantine_root or scratch_path(spark, "live_malformed")
-    bad.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    return add_run(bad, quarantine_root or scratch_path(spark, "live_malformed"))
 
 
 def live_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +64,7 @@ def alert_messages(spark: SparkSession, data_dir: str, alerts_root: str | None =
     alerts = live.alert_messages(_valid(spark, data_dir)).select(
         "file_id", "row_index", "order_id", "total", "message"
     )
-    root = alerts_root or scratch_path(spark, "alerts")
-    alerts.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    return add_run(alerts, alerts_root or scratch_path(spark, "alerts"))
 
 
 def live_orders(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:

@@ -19,9 +19,10 @@ from orderlake.functions import cold_price, cold_quantity, parse_order_date, raw
 from orderlake.operators import cleaning, live, reports
 from orderlake.operators.cleaning import MAIL_ARRIVAL
 from orderlake.plans import gold, live_log
+from orderlake.plans.intake import append_silver, land_attachments
 from orderlake.sources import events, mail, mime
 from orderlake.sources.tables import read_table
-from orderlake.storage import path_exists, scratch_path
+from orderlake.storage import add_run, numbered, path_exists, scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -131,20 +132,10 @@ def write_silver(spark: SparkSession, messages: DataFrame, silver_root: str) ->
     again. The sender's filename is a column, never a path."""
     if path_exists(spark, silver_root):
         messages = mail.not_landed(messages, read_silver(spark, silver_root))
-    _append_silver(mime.extract_attachments(messages), silver_root)
+    append_silver(mime.extract_attachments(messages), silver_root)
     return read_silver(spark, silver_root)
 
 
-def _append_silver(attachments: DataFrame, silver_root: str) -> None:
-    (
-        mime.with_silver_key(attachments)
-        .select("uid", "part_index", "filename", "silver_key", "payload", "ext", "ingest_date")
-        .write.mode("append")
-        .partitionBy("ext", "ingest_date")
-        .parquet(silver_root)
-    )
-
-
 def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """The silver table: (uid, part_index, filename, silver_key, payload, ext, ingest_date)."""
     return spark.read.parquet(silver_root)
@@ -254,9 +245,7 @@ def failed_attachments(spark: SparkSession, data_dir: str, quarantine_root: str
         .where(F.col("error").isNotNull())
         .select("uid", "part_index", "filename", "ext", "payload_length", "error")
     )
-    root = quarantine_root or scratch_path(spark, "failed_attachments")
-    failed.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    return add_run(failed, quarantine_root or scratch_path(spark, "failed_attachments"))
 
 
 def _valid_mail_rows(decoded: DataFrame) -> DataFrame:
@@ -278,9 +267,7 @@ def mail_alerts(spark: SparkSession, data_dir: str, alerts_root: str | None = No
     alerts = live.alert_messages(_valid_mail_rows(decoded)).select(
         "uid", "part_index", "row_index", "order_id", "total", "message"
     )
-    root = alerts_root or scratch_path(spark, "alerts")
-    alerts.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    return add_run(alerts, alerts_root or scratch_path(spark, "alerts"))
 
 
 def mail_to_gold(
@@ -353,6 +340,7 @@ def parse_arrivals(
     silver_root: str | None = None,
     live_root: str | None = None,
     alerts_root: str | None = None,
+    parsed_root: str | None = None,
 ) -> DataFrame:
     """The event-driven parse: per arrival event, open each referenced raw message,
     land its accepted attachments in silver, feed the live view and alerts, and count
@@ -360,9 +348,10 @@ def parse_arrivals(
     failed; a redelivered event is counted again in full.
 
     Each message is opened once and each attachment decoded once, however often they are
-    referenced; only counters travel back to the events. Messages whose attachments silver
-    holds already are counted, but neither land nor alert again. Silver is written last, so
-    a run that stops halfway is made up for by the next one."""
+    referenced; only counters travel back to the events. Which messages have reached silver,
+    live view and alerts is kept in ``parsed_root``, by default beside the live view, whatever
+    else writes to silver. They are counted again, but neither land nor alert again. This
+    record is written last, so a run that stops halfway is made up for by the next one."""
     notifications = read_table(spark, data_dir, "arrival_events")
     records = events.decode_arrival_events(notifications)
     fetched = _fetched(spark, data_dir)
@@ -377,17 +366,19 @@ def parse_arrivals(
     mime.decode_attachments(accepted).write.parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 
-    silver_root = silver_root or scratch_path(spark, "silver")
-    new, new_rows = accepted, decoded.where(F.col("row_index").isNotNull())
-    if path_exists(spark, silver_root):
-        silver = read_silver(spark, silver_root)
-        new, new_rows = mail.not_landed(new, silver), mail.not_landed(new_rows, silver)
+    live_root = (live_root or scratch_path(spark, "live_view")).rstrip("/")
+    parsed_root = parsed_root or f"{live_root}-parsed"
+    new, new_rows = messages.select("uid"), decoded.where(F.col("row_index").isNotNull())
+    if numbered(spark, parsed_root):
+        parsed = spark.read.parquet(parsed_root)
+        new, new_rows = mail.not_landed(new, parsed), mail.not_landed(new_rows, parsed)
+    land_attachments(spark, accepted, silver_root or scratch_path(spark, "silver"))
     valid = _valid_mail_rows(new_rows)
-    live_root = live_root or scratch_path(spark, "live_view")
     live_log.write_batch(spark, live_root, live_log.next_batch(spark, live_root), live.live_orders(valid, MAIL_ARRIVAL))
     alerts = live.alert_messages(valid).select("uid", "part_index", "row_index", "order_id", "total", "message")
-    alerts.write.mode("append").parquet(alerts_root or scratch_path(spark, "alerts"))
-    _append_silver(new, silver_root)
+    run = max(numbered(spark, parsed_root), default=0) + 1  # a repeated run replaces the alerts of the stopped one
+    alerts.write.mode("overwrite").parquet(f"{alerts_root or scratch_path(spark, 'alerts')}/run={run}")
+    new.write.mode("overwrite").parquet(f"{parsed_root}/run={run}")
 
     # the first row of a decoded attachment, or the marker row of an empty or failed one, counts it
     first = decoded.where(F.coalesce("row_index", F.lit(0)) == 0).select("uid", F.lit(False).alias("skipped"), F.col("error").isNotNull().alias("failed"))

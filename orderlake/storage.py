@@ -59,6 +59,20 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def numbered(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the ``run=<n>`` folders in ``root`` that were written to their end."""
+    names = folders(spark, root) if path_exists(spark, root) else []
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith("run=") and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+
+
+def add_run(df: DataFrame, root: str) -> DataFrame:
+    """Add rows to a table as its next ``run=<n>`` folder, and return the rows of this run alone."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    path = f"{root}/run={max(numbered(spark, root), default=0) + 1}"
+    df.write.mode("overwrite").parquet(path)  # replaces what a stopped run left there
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

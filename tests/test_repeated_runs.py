@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import cold_quantity
-from orderlake.operators import reports
-from orderlake.plans import gold, live_log, live_view, mail
+from orderlake.operators import live, reports
+from orderlake.plans import export_rows, gold, live_log, live_view, mail
 from orderlake.sources import decode, files, mail as mailbox, mime
 
 DAY = datetime.date(2025, 3, 1)
@@ -128,3 +128,31 @@ def test_parse_arrivals_twice(spark, scratch):
     assert run([1, 2, 3, 9]) == ([(7, 2, 0, 2)], 3, 1)
     assert run([1, 2, 3, 9]) == ([(7, 2, 0, 2)], 3, 1)
     assert {r.order_id for r in live_log.read_view(spark, roots["live_root"], ("uid", "part_index", "row_index")).collect()} == {"a", "b"}
+
+
+def test_parse_arrivals_after_another_job_filled_silver(spark, scratch):
+    mailbox_table(spark, scratch, [(1, DAY, message("a.json", json.dumps(order("a", price="900"))))])
+    body = {"Records": [{"s3": {"bucket": {"name": "mail"}, "object": {"key": "raw/2025/03/01/1.eml"}}}]}
+    spark.createDataFrame([(7, datetime.datetime(2025, 3, 1), json.dumps(body))], "event_id long, sent_at timestamp, body string").write.parquet(f"{scratch}/arrival_events.parquet")
+    roots = {f"{name}_root": f"{scratch}/{name}" for name in ("silver", "live", "alerts")}
+    mail.land_silver(spark, scratch, roots["silver_root"])
+    for _ in range(2):
+        mail.parse_arrivals(spark, scratch, **roots)
+        assert [r.order_id for r in live_log.read_view(spark, roots["live_root"]).collect()] == ["a"]
+        assert spark.read.parquet(roots["alerts_root"]).count() == spark.read.parquet(roots["silver_root"]).count() == 1
+
+
+def test_quarantine_and_alert_tables_return_the_rows_of_their_run(spark, scratch):
+    exports(spark, scratch, order("a", price="900"), order("b", price="x"), order("c", product=None))
+    mailbox_table(spark, scratch, [(1, DAY, message("a.json", json.dumps(order("a", price="900")))), (2, DAY, message("b.json", "{broken"))])
+    jobs = (live_view.alert_messages, live_view.live_reject_malformed, export_rows.rejected_rows, mail.failed_attachments, mail.mail_alerts)
+    for n, job in enumerate(jobs):
+        first, second = (job(spark, scratch, f"{scratch}/out{n}").collect() for _ in range(2))
+        assert first == second and len(first) == 1
+        assert spark.read.parquet(f"{scratch}/out{n}").count() == 2
+
+
+def test_a_stored_item_without_values_is_updated(spark):
+    stored = spark.createDataFrame([("a", None, None)], "order_id string, status string, total decimal(38,2)")
+    latest = stored.select("order_id", F.lit("new").alias("status"), "total")
+    assert live.live_changes(stored, latest).first().change == "update"
