@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -278,3 +278,24 @@ def attachment_outcomes(messages: DataFrame) -> DataFrame:
     classification and, for accepted ones, the payload length, decoded row count and
     decode error; one pass over the messages, emitting no row data."""
     return _map(messages.select("uid", "ingest_date", "content"), _outcome_rows, OUTCOME_SCHEMA)
+
+
+class _MimeParts:
+    def eval(self, content: bytes):
+        for index, content_type, disposition, filename, _part in decode.walk_parts(content or b""):
+            yield index, *map(_storable, (content_type, disposition, filename))
+
+
+class _OrderRows:
+    def eval(self, content: bytes):
+        for row in _decode_message_rows([pa.RecordBatch.from_pydict({"uid": [0], "content": pa.array([content], pa.binary())})]):
+            yield tuple(_storable(row[f.name]) for f in DECODED_ROW_SCHEMA.fields[1:])
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Make the MIME walk and the attachment decoding table functions of SQL:
+
+    ``SELECT uid, p.* FROM mailbox_messages, LATERAL mime_parts(content) p`` gives the rows of
+    ``explode_mime_parts``, and ``order_rows(content)`` those of ``attachment_rows``."""
+    for name, handler, schema in (("mime_parts", _MimeParts, PART_SCHEMA), ("order_rows", _OrderRows, DECODED_ROW_SCHEMA)):
+        spark.udtf.register(name, F.udtf(handler, returnType=T.StructType(schema.fields[1:])))

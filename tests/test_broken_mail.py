@@ -9,6 +9,7 @@ import json
 import pytest
 
 from orderlake.plans import mail
+from orderlake.sources import mime
 from tests.test_repeated_runs import COLUMNS, DAY, mailbox_table, message, order
 
 CUT = "\\ud83d"  # half of an emoji, as JSON writes it
@@ -68,3 +69,13 @@ def test_lenient_parser_still_finds_attachments(spark, folder):
     found = {r.uid: r.filename for r in mail.extract_attachments(spark, folder).collect()}
     names = dict(enumerate(BROKEN, 2))
     assert {"type", "outer type", "encoding", "sender", "name"} <= {names.get(uid) for uid in found}
+
+
+def test_sql_table_functions_give_the_rows_of_the_jobs(spark, folder):
+    mime.register_functions(spark)
+    spark.read.parquet(f"{folder}/mailbox_messages.parquet").createOrReplaceTempView("broken_mail")
+    for function, job in (("mime_parts", mail.explode_mime_parts), ("order_rows", mail.attachment_rows)):
+        found = spark.sql(f"SELECT uid, p.* FROM broken_mail, LATERAL {function}(content) p")
+        expected = job(spark, folder)
+        assert found.columns == expected.columns
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
