@@ -34,9 +34,9 @@ SENT_PAIRS = 1 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A task forgets the words it knows once they have this many links.
-_KNOWN_LINKS = 1 << 22
+_KNOWN_LINKS = 1 << 21
 _TEXT_WORDS = 64
-_ROW_GROUP = 16 << 20
+_ROW_GROUP = 4 << 20
 _STATISTICS = "n_a long, n_b long, n_groups long, n_links long"
 
 
@@ -235,7 +235,7 @@ class Tokenizers(NamedTuple):
 
 def _texts(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", 1 << 19):
             yield part, *aligner.read(part.column("text").to_pylist())
             if len(aligner.pairs) > _KNOWN_LINKS:
                 aligner.forget()
