@@ -6,8 +6,8 @@ tokenizers cut at its ends. Two tokens are linked if their bytes overlap.
 
 No token of either tokenizer reaches over a single space between two other characters
 into the next word, so texts are encoded word by word, and words that come again in a task
-are neither encoded nor aligned again. The links of each word are written down once, in
-pieces of many texts; pairs of linked ids are counted from there, and their counts looked up.
+are neither encoded nor aligned again. Texts are read twice: the first time to count every
+pair of linked ids, the second time to look the counts up.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,16 +27,14 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tables import written
 from orderlake.llm.text import pieces
-from orderlake.storage import scratch_path
 
 #: Frequent pairs of ids whose counts every task gets; counts of others are joined.
 SENT_PAIRS = 1 << 20
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A task forgets the words it knows once they have this many links.
-_KNOWN_LINKS = 1 << 21
+_KNOWN_LINKS = 1 << 22
 _TEXT_WORDS = 64
-_ROW_GROUP = 4 << 20
 _STATISTICS = "n_a long, n_b long, n_groups long, n_links long"
 
 
@@ -146,8 +144,8 @@ class _Numbers(dict):
 class Aligner:
     """Words met so far with their groups and linked ids, by number."""
 
-    def __init__(self, a: Vocabulary, b: Vocabulary):
-        self.both = a, b
+    def __init__(self, a: Vocabulary, b: Vocabulary, named: bool = True):
+        self.both, self.named = (a, b), named  # groups are written out only if ``named``
         most = max(len(a.bytes), len(b.bytes))
         # each id in decimal, followed by the mark of what comes next: an id of the same
         # tokenizer, of the other one, of the next group or of the next word
@@ -204,18 +202,17 @@ class Aligner:
         count = lambda which: np.bincount(which, minlength=len(words))
         counts = np.column_stack([count(word[0]), count(word[1]), count(word_of[last]), count(word[0][a])])
         self.counts = np.concatenate([self.counts, counts])
+        if not self.named:
+            return
         mark = np.where(last, 2, np.append(np.diff(kind[order]), 0)[: len(order)])
         mark[last & np.append(np.diff(word_of) > 0, True)[: len(order)]] = 3
         text = iter("".join(map(self.marked.__getitem__, (np.concatenate(token)[order] * 4 + mark).tolist())).split("\n"))
         self.groups += [next(text) if n else "" for n in counts[:, 0].tolist()]
 
-    def aligned(self, numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Which texts have only words that can be aligned."""
-        return np.logical_and.reduceat(self.counts[numbers, 0] > 0, first)
-
-    def pairs_of(self, words: np.ndarray) -> np.ndarray:
-        n = self.counts[:, 3]
-        return self.pairs[_ranges((np.cumsum(n) - n)[words], n[words])]
+    def totals(self, numbers: np.ndarray, first: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Sums of a value of each word over the words of each text; 0 for texts that cannot be aligned."""
+        whole = np.logical_and.reduceat(self.counts[numbers, 0] > 0, first)
+        return np.add.reduceat(values[numbers], first, axis=0) * whole[:, None]
 
 
 class Tokenizers(NamedTuple):
@@ -229,15 +226,16 @@ class Tokenizers(NamedTuple):
         with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
             return cls(a.read(), b.read())
 
-    def aligner(self) -> Aligner:
-        return Aligner(ByteLevel(self.a), Pieces(self.b))
+    def aligner(self, named: bool = True) -> Aligner:
+        return Aligner(ByteLevel(self.a), Pieces(self.b), named)
 
 
-def _texts(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _texts(batches: Iterator[pa.RecordBatch], aligner: Aligner, forgetting: Callable[[], object] = lambda: None) -> Iterator[tuple]:
     for batch in batches:
-        for part in pieces(batch, "text", 1 << 19):
+        for part in pieces(batch, "text"):
             yield part, *aligner.read(part.column("text").to_pylist())
             if len(aligner.pairs) > _KNOWN_LINKS:
+                forgetting()
                 aligner.forget()
 
 
@@ -259,70 +257,35 @@ def token_groups(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id"
 
 
 def _joined(aligner: Aligner, numbers: np.ndarray, first: np.ndarray) -> Iterator[str]:
-    for some, good in zip(np.split(numbers, first[1:]), aligner.aligned(numbers, first)):
+    whole = np.logical_and.reduceat(aligner.counts[numbers, 0] > 0, first)
+    for some, good in zip(np.split(numbers, first[1:]), whole):
         yield ";".join(map(aligner.groups.__getitem__, some.tolist())) if good else ""
 
 
-_PIECES = (
-    "row array<long>, id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
-    "n_words array<long>, words array<int>, links array<long>, pairs array<long>"
-)
-
-
-def _encode(shared):
-    """One row per piece of many texts: what is known of each text, the words of all texts as
-    places in a list of distinct words, how many links each of these has, and the linked ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared.value.aligner()
-        for part, numbers, first in _texts(batches, aligner):
-            whole = aligner.aligned(numbers, first)
-            n_words = np.diff(np.append(first, len(numbers))) * whole
-            stats = np.add.reduceat(aligner.counts[numbers], first, axis=0) * whole[:, None]
-            words, places = np.unique(numbers[_ranges(first, n_words)], return_inverse=True)
-            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _joined(aligner, numbers, first)]
-            columns = [part.column("row"), part.column("id"), *stats.T, pa.array(digests, pa.string()),
-                       n_words, places.astype(np.int32), aligner.counts[words, 3], aligner.pairs_of(words)]
-            whole_piece = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
-            yield pa.RecordBatch.from_arrays(whole_piece, names=[c.split()[0] for c in _PIECES.split(", ")])
-
-    return run
-
-
-def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].values for name in batch.schema.names}
-
-
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    pair, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-    n = np.zeros(len(pair), np.int64)
-    np.add.at(n, at, np.concatenate([n for _, n in parts]))
-    return pair, n
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    none = np.zeros(0, np.int64)
-    sums, parts, size = (none, none), [], 0
-    for piece in _piece_rows(batches):
-        links = piece["links"].to_numpy()
-        used = np.bincount(piece["words"].to_numpy(), minlength=len(links))
-        parts.append((piece["pairs"].to_numpy(), np.repeat(used, links)))
-        size += len(parts[-1][0])
-        if size > _KNOWN_LINKS:
-            sums, parts, size = _summed([sums, *parts]), [], 0
-            if len(sums[0]) > _KNOWN_LINKS:
-                yield pa.RecordBatch.from_pydict({"pair": sums[0], "n": sums[1]})
-                sums = (none, none)
-    sums = _summed([sums, *parts])
-    yield pa.RecordBatch.from_pydict({"pair": sums[0], "n": sums[1]})
-
-
-def pair_counts(encoded: DataFrame) -> DataFrame:
+def pair_counts(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """(pair, n, best): how many links hold two ids, and whether no other id of A has more with B's."""
-    counted = encoded.select("words", "links", "pairs").mapInArrow(_count_pairs, "pair long, n long")
-    counts = written(counted.groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner, used, sent = shared.value.aligner(named=False), np.zeros(0, np.int64), []
+
+        def sum_up() -> None:
+            pair, at = np.unique(aligner.pairs, return_inverse=True)
+            n = np.zeros(len(pair), np.int64)
+            np.add.at(n, at, np.repeat(used, aligner.counts[:, 3]))
+            sent.append(pa.RecordBatch.from_pydict({"pair": pair[n > 0], "n": n[n > 0]}))
+            used.resize(0, refcheck=False)
+
+        for _, numbers, first in _texts(batches, aligner, sum_up):
+            yield from sent
+            sent.clear()
+            used.resize(len(aligner.counts), refcheck=False)
+            whole = np.logical_and.reduceat(aligner.counts[numbers, 0] > 0, first)
+            used += np.bincount(numbers[np.repeat(whole, np.diff(np.append(first, len(numbers))))], minlength=len(used))
+        sum_up()
+        yield from sent
+
+    counts = written(texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
     b = F.col("pair").bitwiseAND((1 << 32) - 1).alias("b")
     highest = counts.groupBy(b).agg(F.max("n").alias("highest"))  # one row per id of B at most
     return written(counts.withColumn("b", b).join(F.broadcast(highest), "b").select("pair", "n", (F.col("n") == F.col("highest")).alias("best")), "pair-counts")
@@ -340,34 +303,34 @@ def _frequent(counts: DataFrame, most: int) -> tuple[Column, pa.Table]:
     return size >= limit, counts.filter(size >= limit).toArrow().sort_by("pair")
 
 
-def _look_up(shared):
-    """Per text, the counts of its frequent pairs summed up, and its rare pairs."""
+class KnownCounts:
+    """Counts of frequent pairs, summed over the links of each word that a task has met."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, n, best = shared.value
-        pair, n, best = np.append(pair, -1), np.append(n, 0), np.append(best, False)
-        for piece in _piece_rows(batches):
-            words, links, pairs = (piece[c].to_numpy() for c in ("words", "links", "pairs"))
-            at = np.searchsorted(pair[:-1], pairs)
-            rare = pair[at] != pairs
-            at[rare] = len(pair) - 1
-            sums = lambda values: np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])
-            end = np.cumsum(links)
-            of_links = sums(np.column_stack([n[at], best[at], rare]))
-            of_words = (of_links[end] - of_links[end - links])[words]
-            end = np.cumsum(piece["n_words"].to_numpy())
-            total = sums(of_words)
-            total = total[end] - total[end - piece["n_words"].to_numpy()]
-            n_rare = np.bincount(np.repeat(np.arange(len(links)), links)[rare], minlength=len(links))
-            rest = pairs[rare][_ranges((np.cumsum(n_rare) - n_rare)[words], n_rare[words])]
-            ends = pa.array(np.append(0, np.cumsum(total[:, 2])), pa.int32())
-            known = [piece[c] for c in ("row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")]
-            yield pa.RecordBatch.from_arrays(
-                [*known, pa.array(total[:, 0]), pa.array(total[:, 1]), pa.ListArray.from_arrays(ends, pa.array(rest))],
-                names=["row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "sum", "best", "rest"],
-            )
+    def __init__(self, pair: np.ndarray, n: np.ndarray, best: np.ndarray):
+        self.pair, self.n, self.best = pair, np.append(n, 0), np.append(best, False)
+        self.forget()
 
-    return run
+    def forget(self) -> None:
+        self.sums = np.zeros((0, 3), np.int64)  # count, best links and links of rare pairs
+        self.links, self.rare = 0, np.zeros(0, np.int64)
+
+    def follow(self, aligner: Aligner) -> None:
+        """Look up the links of words that are new to the aligner."""
+        new, size = aligner.pairs[self.links :], aligner.counts[len(self.sums) :, 3]
+        at = np.searchsorted(self.pair, new)
+        rare = np.append(self.pair, -1)[at] != new
+        at[rare] = len(self.pair)
+        total = np.zeros((len(new) + 1, 3), np.int64)
+        np.cumsum(np.column_stack([self.n[at], self.best[at], rare]), axis=0, out=total[1:])
+        end = np.cumsum(size)
+        self.sums = np.concatenate([self.sums, total[end] - total[end - size]])
+        self.links, self.rare = len(aligner.pairs), np.concatenate([self.rare, new[rare]])
+
+    def rest(self, numbers: np.ndarray) -> np.ndarray:
+        """The rare pairs of words, in order."""
+        n = self.sums[:, 2]
+        numbers = numbers[n[numbers] > 0]
+        return self.rare[_ranges((np.cumsum(n) - n)[numbers], n[numbers])]
 
 
 def alignment_statistics(
@@ -383,15 +346,27 @@ def alignment_statistics(
     """
     spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    # rows are large, so row groups are kept small for readers
-    path = scratch_path(spark, "encoded")
-    texts.mapInArrow(_encode(spark.sparkContext.broadcast(tokenizers)), _PIECES).write.option("parquet.block.size", _ROW_GROUP).parquet(path)
-    encoded = spark.read.parquet(path)
-    counts = pair_counts(encoded)
+    counts = pair_counts(texts, tokenizers)
     frequent, table = _frequent(counts, sent_pairs)
-    shared = spark.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("pair", "n", "best")))
-    kinds = f"row long, id long, {_STATISTICS}, groups_sha256 string, sum long, best long, rest array<long>"
-    found = written(encoded.mapInArrow(_look_up(shared), kinds), "alignments")
+    shared = spark.sparkContext.broadcast((tokenizers, *(table.column(c).to_numpy() for c in ("pair", "n", "best"))))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers, *counts = shared.value
+        aligner, known = tokenizers.aligner(), KnownCounts(*counts)
+        for part, numbers, first in _texts(batches, aligner, known.forget):
+            known.follow(aligner)
+            total, of_rare = aligner.totals(numbers, first, aligner.counts), aligner.totals(numbers, first, known.sums)
+            rest = known.rest(numbers[np.repeat(total[:, 0] > 0, np.diff(np.append(first, len(numbers))))])
+            ends = np.append(0, np.cumsum(of_rare[:, 2])).astype(np.int32)
+            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _joined(aligner, numbers, first)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), part.column("id"), *map(pa.array, total.T), *map(pa.array, of_rare.T[:2]), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(ends, rest)],
+                names=["row", "id", "n_a", "n_b", "n_groups", "n_links", "sum", "best", "groups_sha256", "rest"],
+            )
+
+    kinds = f"row long, id long, {_STATISTICS}, sum long, best long, groups_sha256 string, rest array<long>"
+    found = written(texts.mapInArrow(look_up, kinds), "alignments")
     rest = found.select("row", F.explode("rest").alias("pair")).join(counts.filter(~frequent), "pair")
     rest = rest.groupBy("row").agg(F.sum("n").alias("rest_sum"), F.count_if("best").alias("rest_best"))
     more = lambda c: F.coalesce(c, F.lit(0))
