@@ -1,9 +1,9 @@
 """Format conversations as training windows with a loss mask, and read them back.
 
-A window is one string. Turns are marked ``<|role|>text<|end|>``; roles and texts are
-escaped, so no text can look like a mark, and unescaping gives the exact text back. A loss
-mask lists the spans of the window to learn from. Each window begins with the system turn,
-then repeats the latest turns before it as context, then brings new turns.
+A window is one string. Turns are marked ``<|role|>text<|end|>``, a line end after each;
+roles and texts are escaped, so no text can look like a mark, and unescaping gives the exact
+text back. A loss mask lists the spans of the window to learn from. Each window begins with
+the system turn, then repeats the latest turns before it as context, then brings new turns.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens of new and repeated turns in a window, and of repeated ones at most.
+#: Tokens of a whole window, marks included, and of the turns repeated as context.
 BUDGET, HISTORY = 2048, 512
 
 _TURN = re.compile(r"<\|((?:[^|\\]|\\.)*)\|>((?:[^<\\]|\\.)*)<\|end\|>", re.DOTALL)
@@ -58,47 +58,50 @@ class BpeCount:
 class _Chat:
     """The turns of one conversation as they come; keeps no more than a window holds."""
 
-    def __init__(self, key, budget: int, history: int):
-        self.key, self.budget, self.history = key, budget, history
+    def __init__(self, key, budget: int, history: int, count: Callable[[str], int]):
+        self.key, self.budget, self.history, self.count = key, budget, history, count
         self.system: tuple | None = None
-        self.context: list[tuple] = []
+        self.repeated: list[tuple] = []
         self.fresh: list[tuple] = []
-        self.used, self.number, self.begun = 0, 0, False
-
-    def add(self, role: str, text: str, tokens: int) -> Iterator[tuple]:
-        if not self.begun and role == "system":
-            self.system = (role, text, tokens)
-            self.used = 0
-        if self.fresh and self.used + tokens > self.budget:
+        self.used, self.number = 0, 0
+
+    def add(self, role: str, text: str) -> Iterator[tuple]:
+        mark, body = f"<|{escape(role)}|>", escape(text)
+        one = f"{mark}{body}<|end|>\n"
+        turn = (one, role == "assistant", len(mark), len(mark) + len(body), self.count(one))
+        if not self.fresh and role == "system":
+            self.system = turn
+        elif self.fresh and self.used + turn[-1] > self.budget:
             yield self.window()
-            # running sums from the end show which latest turns fit as context
-            held, self.context = 0, []
-            for turn in reversed(self.fresh):
-                if turn is self.system or held + turn[2] > min(self.history, self.budget - tokens):
-                    break
-                held += turn[2]
-                self.context.insert(0, turn)
-            self.fresh, self.used = [], held
-        turn = self.system if not self.begun and self.system else (role, text, tokens)
+            self._repeat(self.budget - turn[-1])
         self.fresh.append(turn)
-        self.used += tokens
-        self.begun = True
+        self.used += turn[-1]
+
+    def _repeat(self, room: int) -> None:
+        """Begin a window with the system turn and the latest turns, as far as they fit."""
+        begin = [self.system] if self.system and self.system[-1] <= room else []
+        room = min(self.history, room - sum(t[-1] for t in begin))
+        latest = []
+        # running sums from the end show which latest turns fit
+        for turn in reversed(self.repeated + self.fresh):
+            if turn is self.system or turn[-1] > room:
+                break
+            room -= turn[-1]
+            latest.append(turn)
+        self.repeated, self.fresh = begin + latest[::-1], []
+        self.used = sum(t[-1] for t in self.repeated)
 
     def window(self) -> tuple:
-        first = [self.system] if self.system and self.number else []
         out, at, turns, loss = [], 0, [], []
-        for i, (role, text, _) in enumerate([*first, *self.context, *self.fresh]):
-            fresh = i >= len(first) + len(self.context)
-            mark, body = f"<|{escape(role)}|>", escape(text)
-            if fresh and role == "assistant":
-                loss.append({"start": at + len(mark), "end": at + len(mark) + len(body)})
-            one = f"{mark}{body}<|end|>"
+        for i, (one, learnt, start, end, _) in enumerate(self.repeated + self.fresh):
+            fresh = i >= len(self.repeated)
+            if fresh and learnt:
+                loss.append({"start": at + start, "end": at + end})
             turns.append({"start": at, "end": at + len(one), "fresh": fresh})
             out.append(one)
             at += len(one)
         self.number += 1
-        tokens = self.used + sum(t[2] for t in first)
-        return self.key, self.number - 1, "".join(out), turns, loss, tokens
+        return self.key, self.number - 1, "".join(out), turns, loss, self.used
 
 
 def _format(budget: int, history: int, count: Callable[[str], int]):
@@ -120,8 +123,8 @@ def _format(budget: int, history: int, count: Callable[[str], int]):
                 if chat is None or key != chat.key:
                     if chat:
                         made.append(chat.window())
-                    chat = _Chat(key, budget, history)
-                made += chat.add(role, text, count(text))
+                    chat = _Chat(key, budget, history, count)
+                made += chat.add(role, text)
                 ready += made
                 size += sum(len(w[2]) for w in made)
                 if size > 1 << 22:
@@ -147,15 +150,16 @@ def chat_windows(
 ) -> DataFrame:
     """(id, window, formatted, turns, loss, tokens): conversations cut into training windows.
 
-    Whole turns are taken in order while their tokens fit the budget; a longer turn has a
-    window of its own. From the second window on, the system turn is repeated besides the
-    budget, and the latest turns of the window before within ``history`` tokens. Only new
-    assistant turns are in ``loss``, so each is learnt once. Spans are in characters of
-    ``formatted``, end exclusive; ``turns`` says which turns are new.
+    Whole turns are taken in order while the window, with marks and repeated turns, fits the
+    budget. Only a turn that is longer by itself exceeds it, in a window of its own. From the
+    second window on, the system turn is repeated, then the latest turns before within
+    ``history`` tokens; what doesn't fit beside the next new turn is left out, the system
+    turn last. Only new assistant turns are in ``loss``, so each is learnt once. Spans are in
+    characters of ``formatted``, end exclusive; ``turns`` says which turns are new.
 
     Tokens are counted with the vocabulary in ``tokenizer_file``, or else as words. Null
-    texts and roles count as empty. Turns of one number follow by role and text, those without a number come last; repeated
-    rows are turns of their own. Rows without an id form one conversation.
+    texts and roles count as empty. Turns of one number follow by role and text, those without
+    a number come last; repeated rows are turns of their own. Rows without an id form one conversation.
 
     Turns are sorted within partitions and streamed, so a conversation of any length takes
     the memory of one window.

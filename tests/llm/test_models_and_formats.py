@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import math
+import os
 import random
 from collections import Counter
 
@@ -72,11 +73,28 @@ def test_chats_come_back_whole(spark):
         assert (got[key].loss_chars, got[key].loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     made = sorted((r for r in windows.collect() if r.conv_id == 1), key=lambda r: r.window)
     assert len(made) > 5 and all(chats.read_turns(r.formatted)[0] == ("system", "be brief") for r in made)
-    assert all(r.tokens <= 100 + 2 for r in made)
+    assert all(r.tokens <= 100 and r.tokens == len(r.formatted.split()) for r in made)
     assert any(len([t for t in r.turns if not t.fresh]) > 1 for r in made)
     assert chats.read_back(chats.chat_windows(rows.limit(0))).isEmpty()
 
 
+# These chat turns are made up as well.
+def test_only_a_turn_that_is_too_long_by_itself_exceeds_the_budget(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    draw = random.Random(4)
+    said = lambda n: " ".join(draw.choice(["tea", "<|end|>", "größer", "x\n", "1234", "  "]) for _ in range(n))
+    turns = [(k, i, "system" if i == 0 else "user" if i % 2 else "assistant", said(n)) for k, first in ((1, 20), (2, 150), (3, 900)) for i, n in enumerate([first] + [draw.choice([0, 3, 40, 120]) for _ in range(40)] + [700, 5])]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    count = chats.BpeCount(file)
+    system_left_out = 0
+    for r in chats.chat_windows(rows, budget=600, history=200, tokenizer_file=file).collect():
+        assert r.tokens == count(r.formatted)
+        assert r.tokens <= 600 or len(r.turns) == 1
+        system_left_out += chats.read_turns(r.formatted)[0][0] != "system"
+        assert r.turns[-1].fresh and len(r.loss) == sum(t.fresh and r.formatted[t.start :].startswith("<|assistant|>") for t in r.turns)
+    assert system_left_out
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(3000, 8)) + 4 * draw.normal(size=(20, 8))[draw.integers(0, 20, 3000)]
