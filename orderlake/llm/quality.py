@@ -1,29 +1,37 @@
 """Score documents by co-training: one classifier reads the text, one the metadata.
 
-Both begin with the labelled documents. In each round either view labels those unlabelled
-documents that it is sure of, by calibrated probability, and the other view learns from
+Both begin with the labelled documents. In each round both score every unlabelled document,
+and each view passes those that it is surest of, per class, on to the other, which learns from
 them. Both calibrated scores are then combined into one probability for every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
-
-#: Documents that the classifiers are fitted on, at most: with a label, and without.
-LABELLED, UNLABELLED = 10_000, 5_000
-ROUNDS, SURE = 3, 0.98
+from orderlake.llm.tables import written
+
+#: Documents that the classifiers are fitted on, at most: those with a label, and those that
+#: a view passes on in a round as good, and as poor.
+LABELLED, PASSED = 10_000, 500
+#: Rounds of exchange. A view passes on the surest ``SHARE`` of the unlabelled documents at
+#: either end of its ranking, as far as its calibrated probability reaches ``SURE``.
+ROUNDS, SHARE, SURE = 2, 0.05, 0.95
 KEEP = 0.5
 #: Words and metadata values count as evidence from this many standard errors on.
 EVIDENCE = 4.0
 
-_SHAPE = 8
+#: Numbers that describe a text, and values that describe a page's form.
+_SHAPE, _FORM = 8, 3
+_ONE_WORD = dict.fromkeys([32, *range(9, 14)], "_")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -45,7 +53,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 
 def features(batch: pa.RecordBatch, meta: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shape of each text, and (row, hash) of its words, once each; hashes of its metadata."""
+    """Shape of each text, and (row, hash) of its words, once each; hashes of its metadata and form."""
     texts = batch.column("text")
     found, bare = tx.words(texts), tx.words(texts, bare=True)
     n = np.bincount(found.row, minlength=found.rows)
@@ -62,19 +70,29 @@ def features(batch: pa.RecordBatch, meta: list[str]) -> tuple[np.ndarray, np.nda
         1 - letters / np.maximum(size, 1), begins / words, ends / words, distinct / total,
         size / words / 10, np.bincount(row, minlength=found.rows) / words, np.bincount(bare.row, minlength=found.rows) / words, n == 0,
     ])
-    length = np.log2(words).astype(np.int64)
-    columns = [[f"{c}={v}" for v in batch.column(c).to_pylist()] for c in meta] + [[f"words={v}" for v in length]]
-    hashed = [tx.words(pa.array([v.replace(" ", "_") for v in c])).hash.astype(np.int64) for c in columns]
+    lines = np.asarray(pc.fill_null(pc.count_substring(texts, "\n"), 0)) + 1
+    form = {"words": np.log2(words), "line": np.log2(words / lines + 1), "word": 2 * size / words}
+    columns = [[f"{c}={v}" for v in batch.column(c).to_pylist()] for c in meta]
+    columns += [[f"{name}={v}" for v in np.minimum(values, 99).astype(np.int64)] for name, values in form.items()]
+    hashed = [tx.words(pa.array([v.translate(_ONE_WORD) for v in c])).hash.astype(np.int64) for c in columns]
     return shape, row, word, np.column_stack(hashed)
 
 
+def _parted(used: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to learn from, and every n-th of each class held back; all serve as both if a class has under n."""
+    classes = [used[y[used] == c] for c in (0, 1)]
+    if min(map(len, classes)) < n:
+        return used, used
+    held = np.concatenate([c[::n] for c in classes])
+    return np.setdiff1d(used, held), held
+
+
 class View:
     """A logistic classifier over dense numbers and the values that tell the classes apart."""
 
     def fit(self, dense: np.ndarray, row: np.ndarray, value: np.ndarray, y: np.ndarray, used: np.ndarray) -> View:
-        """``used`` are rows with labels ``y``, -1 for none; a quarter of them only calibrates."""
-        held = used[::4]
-        learnt = np.setdiff1d(used, held)
+        """``used`` are the rows to learn from, with labels ``y``; a quarter of them only calibrates."""
+        learnt, held = _parted(used, y, 4)
         known, at = np.unique(value, return_inverse=True)
         good, bad = np.zeros(len(y), bool), np.zeros(len(y), bool)
         good[learnt], bad[learnt] = y[learnt] == 1, y[learnt] == 0
@@ -108,49 +126,69 @@ class View:
         return self._logits(self._matrix(dense, row, value)) * self.calibration[0] + self.calibration[1]
 
 
+class Examples(NamedTuple):
+    """Features of documents to learn from, and their labels (1 good, 0 poor)."""
+
+    shape: np.ndarray
+    row: np.ndarray
+    word: np.ndarray
+    meta: np.ndarray
+    y: np.ndarray
+
+    def __add__(self, other: Examples) -> Examples:
+        moved = other._replace(row=other.row + len(self.y))
+        return Examples(*(np.concatenate(both) for both in zip(self, moved)))
+
+    def inputs(self) -> tuple[tuple, tuple]:
+        return _inputs(self.shape, self.row, self.word, self.meta)
+
+
+def _inputs(shape, row, word, meta) -> tuple[tuple, tuple]:
+    """What the text view reads, and what the metadata view reads."""
+    return (shape, row, word), (np.zeros((len(meta), 0)), np.repeat(np.arange(len(meta)), meta.shape[1]), meta.ravel())
+
+
 class CoTrained:
-    """Both views, and the weights that combine their calibrated log odds."""
-
-    def __init__(self, shape, row, word, meta, y, rounds: int = ROUNDS, sure: float = SURE):
-        meta_row, meta_value = np.repeat(np.arange(len(meta)), meta.shape[1]), meta.ravel()
-        none = np.zeros((len(meta), 0))
-        inputs = ((shape, row, word), (none, meta_row, meta_value))
-        truth = np.flatnonzero(y >= 0)
-        held = truth[::5]  # never learnt from; sets the final combination
-        base = np.setdiff1d(truth, held)
-        labels = [y.copy(), y.copy()]
-        open_rows = np.flatnonzero(y < 0)
-        for turn in range(rounds + 1):
-            self.views = [View().fit(*given, own, np.concatenate([base, open_rows[own[open_rows] >= 0]])) for given, own in zip(inputs, labels)]
-            if turn == rounds:
-                break
-            for view, given, other in zip(self.views, inputs, reversed(labels)):
-                p = _sigmoid(view.score(*given)[open_rows])
-                other[open_rows] = np.where(p >= sure, 1, np.where(p <= 1 - sure, 0, other[open_rows]))
-        both = np.column_stack([v.score(*given) for v, given in zip(self.views, inputs)])
-        self.weights = fit_logistic(both[held], y[held], 0.1)
+    """Both views, and the weights that combine their calibrated log odds.
+
+    ``told`` have true labels. ``passed`` holds, for the text view and for the metadata view,
+    what the other one passed on to it, or None.
+    """
+
+    def __init__(self, told: Examples, passed: tuple[Examples | None, Examples | None] = (None, None)):
+        learnt, held = _parted(np.arange(len(told.y)), told.y, 5)  # the latter set the final combination
+        self.passed = tuple(0 if more is None else len(more.y) for more in passed)
+        self.views = []
+        for i, more in enumerate(passed):
+            known = told if more is None else told + more
+            used = np.concatenate([learnt, np.arange(len(told.y), len(known.y))])
+            self.views.append(View().fit(*known.inputs()[i], known.y, used))
+        self.weights = fit_logistic(np.column_stack(self.odds(*told[:4]))[held], told.y[held], 0.1)
+
+    def odds(self, shape, row, word, meta) -> list[np.ndarray]:
+        """Calibrated log odds of a good document by each view."""
+        return [view.score(*given) for view, given in zip(self.views, _inputs(shape, row, word, meta))]
 
     def score(self, shape, row, word, meta) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities of a good document: by text, by metadata, and combined."""
-        a = self.views[0].score(shape, row, word)
-        b = self.views[1].score(np.zeros((len(meta), 0)), np.repeat(np.arange(len(meta)), meta.shape[1]), meta.ravel())
+        a, b = self.odds(shape, row, word, meta)
         return _sigmoid(a), _sigmoid(b), _sigmoid(a * self.weights[0] + b * self.weights[1] + self.weights[2])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", meta_cols: tuple[str, ...] = ("source", "lang"), seed: int = 5) -> CoTrained | None:
-    """Fit both views on a bounded, seeded sample; None if only one class has labels.
+def _drawn(ids: DataFrame, n: int, seed: int) -> DataFrame:
+    """A seeded sample of ``n`` rows by ``id``, or all if there are fewer.
 
-    A document is good if ``quality`` is 1 and ``toxic`` is not 1. Labels that are null, or
-    contradict each other, are left out.
+    All but about twice as many rows are dropped where they lie, before any are compared.
     """
-    good = F.when(F.col("quality").isNotNull(), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int"))
-    told = labels.select(F.col(id_col).alias("id"), good.alias("y")).filter("y IS NOT NULL").groupBy("id").agg(F.min("y").alias("y"), F.max("y").alias("top")).filter("y = top").drop("top")
-    ids = docs.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
-    draw = lambda some, n: some.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n)
-    some = draw(ids.join(told, "id"), LABELLED).unionByName(draw(ids.join(told, "id", "left_anti"), UNLABELLED).withColumn("y", F.lit(-1)))
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(F.col(text_col).alias("text"), *meta_cols).alias("row"))
-    picked = rows.join(F.broadcast(some), "id").groupBy("id", "y").agg(F.min("row").alias("row")).select("id", "y", "row.*")  # repeated ids count once
-    meta = list(meta_cols)
+    draw, size = F.xxhash64(F.lit(seed), "id"), ids.count()
+    if size > 2 * n + 1000:
+        ids = ids.filter(F.pmod(draw, F.lit(1 << 40)) < int((2 * n + 1000) / size * (1 << 40)))
+    return ids.orderBy(draw, "id").limit(n)
+
+
+def _examples(rows: DataFrame, some: DataFrame, meta: list[str]) -> Examples:
+    """Features of the documents in ``some`` (id, y), a bounded number; repeated ids count once."""
+    picked = rows.join(F.broadcast(some), "id").groupBy("id", "y").agg(F.min("row").alias("row")).select("id", "y", "row.*")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,13 +202,53 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                     names=["id", "y", "shape", "words", "meta"],
                 )
 
-    got = picked.mapInArrow(read, "id long, y int, shape array<double>, words array<long>, meta array<long>").toArrow().sort_by("id")
+    got = picked.mapInArrow(read, "id long, y int, shape array<double>, words array<long>, meta array<long>").toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
     y = got.column("y").to_numpy().astype(float)
-    if not (y == 0).any() or not (y == 1).any() or (y >= 0).sum() < 20:
-        return None
     flat = lambda c: got.column(c).combine_chunks().flatten().to_numpy()
     sizes = np.diff(got.column("words").combine_chunks().offsets.to_numpy())
-    return CoTrained(flat("shape").reshape(len(y), -1), np.repeat(np.arange(len(y)), sizes), flat("words"), flat("meta").reshape(len(y), -1), y)
+    return Examples(flat("shape").reshape(len(y), _SHAPE), np.repeat(np.arange(len(y)), sizes), flat("words"), flat("meta").reshape(len(y), len(meta) + _FORM), y)
+
+
+def _surest(rows: DataFrame, labelled: DataFrame, model: CoTrained, meta: list[str], seed: int) -> list[DataFrame]:
+    """(id, y) of the unlabelled documents that each view passes on, the text view first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.pieces(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, model.odds(*features(part, meta)))], names=["id", "view0", "view1"])
+
+    scored = rows.select(F.col("id").cast("long").alias("id"), "row.*").mapInArrow(run, "id long, view0 double, view1 double")
+    scored = written(scored.join(labelled.select("id"), "id", "left_anti").groupBy("id").agg(F.min("view0").alias("view0"), F.min("view1").alias("view1")), "odds")
+    ends = scored.agg(*(F.percentile_approx(v, [SHARE, 1 - SHARE], 1000).alias(v) for v in ("view0", "view1"))).first()
+    sure, out = float(np.log(SURE / (1 - SURE))), []
+    for view in ("view0", "view1"):
+        low, high = ends[view] or (0.0, 0.0)
+        poor = scored.filter(F.col(view) <= min(low, -sure)).select("id", F.lit(0).alias("y"))
+        good = scored.filter(F.col(view) >= max(high, sure)).select("id", F.lit(1).alias("y"))
+        out.append(_drawn(poor, PASSED, seed).unionByName(_drawn(good, PASSED, seed)))
+    return out
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", meta_cols: tuple[str, ...] = ("source", "lang"), rounds: int = ROUNDS, seed: int = 5) -> CoTrained | None:
+    """Fit both views; None if not both classes have labels, however few.
+
+    A document is good if ``quality`` is 1 and ``toxic`` is not 1. Labels that are null, or
+    contradict each other, are left out. The views are fitted on a bounded, seeded sample of
+    the labelled documents and on what they pass on to each other, for which each round scores
+    all unlabelled documents. Documents without an id are scored later but not learnt from.
+    """
+    good = F.when(F.col("quality").isNotNull(), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int"))
+    labelled = labels.select(F.col(id_col).alias("id"), good.alias("y")).filter("y IS NOT NULL").groupBy("id").agg(F.min("y").alias("y"), F.max("y").alias("top")).filter("y = top").drop("top")
+    meta = list(meta_cols)
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(F.col(text_col).alias("text"), *meta).alias("row")).filter("id IS NOT NULL")
+    told = _examples(rows, _drawn(rows.select("id").distinct().join(labelled, "id"), LABELLED, seed), meta)
+    if not (told.y == 0).any() or not (told.y == 1).any():
+        return None
+    model = CoTrained(told)
+    for turn in range(rounds):
+        by_text, by_meta = (_examples(rows, some, meta) for some in _surest(rows, labelled, model, meta, seed + turn + 1))
+        model = CoTrained(told, (by_meta, by_text))
+    return model
 
 
 def score_documents(docs: DataFrame, model: CoTrained | None, id_col: str = "doc_id", text_col: str = "text", meta_cols: tuple[str, ...] = ("source", "lang"), keep: float = KEEP) -> DataFrame:
