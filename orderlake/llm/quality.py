@@ -39,15 +39,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 15) -> np.ndarray:
-    """Weights of a ridge logistic regression, the last one free, by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
+    """Weights of a ridge logistic regression, the last one free, by Newton steps over blocks of rows."""
+    w = np.zeros(x.shape[1] + 1)
     hold = np.full(len(w), ridge)
     hold[-1] = 1e-3
     for _ in range(steps):
-        p = _sigmoid(x @ w)
-        slope = x.T @ (p - y) + hold * w
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.diag(hold), slope)
+        slope, bend = hold * w, np.diag(hold)
+        for at in range(0, len(x), 1024):
+            part = np.column_stack([x[at : at + 1024], np.ones(len(x[at : at + 1024]))])
+            p = _sigmoid(part @ w)
+            slope += part.T @ (p - y[at : at + 1024])
+            bend += part.T @ (part * (p * (1 - p))[:, None])
+        step = np.linalg.solve(bend, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
     return w
 
@@ -101,29 +104,39 @@ class View:
         p = (a + b + 1) / (na + nb + 2)
         score = (a / na - b / nb) / np.sqrt(p * (1 - p) * (1 / na + 1 / nb))
         self.values = known[(np.abs(score) >= EVIDENCE) & (a + b >= 5)]
-        self.weights = np.zeros(dense.shape[1] + len(self.values) + 1)
         self.centre, self.spread = dense[learnt].mean(0), dense[learnt].std(0) + 1e-3
-        self.calibration = np.array([1.0, 0.0])
-        x = self._matrix(dense, row, value)
-        self.weights = fit_logistic(x[learnt], y[learnt])
-        logits = self._logits(x)
-        self.calibration = fit_logistic(logits[held][:, None], y[held], 0.1)
+        place = np.full(len(y), -1)
+        place[learnt] = np.arange(len(learnt))
+        numbers = dense.shape[1]
+        x = np.zeros((len(learnt), numbers + len(self.values)), np.float32)
+        x[:, :numbers] = self._numbers(dense[learnt])
+        has, which = self._known(row, value)
+        taken = place[has] >= 0
+        x[place[has[taken]], numbers + which[taken]] = 1
+        self.weights = fit_logistic(x, y[learnt])
+        self.calibration = fit_logistic(self._logits(dense, row, value)[held][:, None], y[held], 0.1)
         return self
 
-    def _matrix(self, dense: np.ndarray, row: np.ndarray, value: np.ndarray) -> np.ndarray:
-        has = np.zeros((len(dense), len(self.values)))
-        if len(self.values) and len(value):
-            at = np.minimum(np.searchsorted(self.values, value), len(self.values) - 1)
-            same = self.values[at] == value
-            has[row[same], at[same]] = 1
-        return np.column_stack([np.clip((dense - self.centre) / self.spread, -8, 8), has])
+    def _numbers(self, dense: np.ndarray) -> np.ndarray:
+        return np.clip((dense - self.centre) / self.spread, -8, 8)
 
-    def _logits(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.weights[:-1] + self.weights[-1]
+    def _known(self, row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have which of the telling values."""
+        if not len(self.values):
+            return row[:0], row[:0]
+        at = np.minimum(np.searchsorted(self.values, value), len(self.values) - 1)
+        same = self.values[at] == value
+        return row[same], at[same]
+
+    def _logits(self, dense: np.ndarray, row: np.ndarray, value: np.ndarray) -> np.ndarray:
+        numbers = dense.shape[1]
+        has, which = self._known(row, value)
+        by_value = np.bincount(has, self.weights[numbers + which], len(dense))
+        return self._numbers(dense) @ self.weights[:numbers] + by_value + self.weights[-1]
 
     def score(self, dense: np.ndarray, row: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Calibrated log odds of a good document."""
-        return self._logits(self._matrix(dense, row, value)) * self.calibration[0] + self.calibration[1]
+        return self._logits(dense, row, value) * self.calibration[0] + self.calibration[1]
 
 
 class Examples(NamedTuple):
