@@ -80,10 +80,6 @@ def route(patterns: dict[str, tuple[tuple, int]], quotas: dict, max_repeats: int
     return flow
 
 
-def _draw(id_col: str, text_col: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(id_col).cast("long"), F.col(text_col))
-
-
 def _edges(sized: DataFrame, parts: list[tuple[str, int]], seed: int) -> DataFrame:
     """How much of each document lies in the first ``part`` words of its pattern's random order.
 
@@ -124,8 +120,9 @@ def mix(
     total: int | None = None,
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
+    carry: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """How many words of each document a mix takes: (id, size, sources, taken, draw) per row.
+    """How many words of each document a mix takes: (id, size, sources, taken) per row.
 
     The second table holds (source, source_size, target) of each source.
 
@@ -139,14 +136,15 @@ def mix(
     one at its edge is taken in part, so every quota is met to the word. ``taken`` counts
     repetitions; no document is taken more than ``max_repeats`` times. Null and empty texts
     have size 0, and documents without a source are not taken. Repeated rows count each.
-    ``draw`` is the seeded number that orders the documents, made from id and text.
+    ``carry`` is a further column to hand through, named ``carried``.
     """
     spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         F.coalesce(F.array_sort(F.array_distinct(sources.cast("array<string>"))), F.array().cast("array<string>")).alias("sources"),
-        _draw(id_col, text_col, seed).alias("draw"),
+        F.xxhash64(F.lit(seed), F.col(id_col).cast("long"), F.col(text_col)).alias("draw"),
+        *([] if carry is None else [carry.alias("carried")]),
     )
     sized = written(rows.select("*", F.to_json("sources").alias("pattern")), "sizes")
     summed = sized.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
@@ -171,7 +169,7 @@ def mix(
     copies = spark.createDataFrame(full, "pattern string, copies long")
     taken = _edges(sized, parts, seed).join(F.broadcast(copies), "pattern")
     by_source = spark.createDataFrame([(s, sizes[s], float(wanted[s])) for s in order], "source string, source_size long, target double")
-    mixed = taken.select(F.col("id").alias(id_col), "size", "sources", (F.col("copies") * F.col("size") + F.col("extra")).alias("taken"), "draw")
+    mixed = taken.select(F.col("id").alias(id_col), "size", "sources", (F.col("copies") * F.col("size") + F.col("extra")).alias("taken"), *([] if carry is None else ["carried"]))
     return mixed, by_source
 
 
@@ -185,10 +183,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, sources: Column, id_col: str = "doc_id", text_col: str = "text", weights: tuple[float, ...] | dict = WEIGHTS, total: int | None = None, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``taken``: their words in the mix, repeats counted.
 
-    Rows without an id, or with a repeated one, are told apart by their texts; rows equal in
-    both are taken alike.
+    Repeated rows, and rows without an id, are taken each by itself.
     """
-    mixed, _ = mix(docs, sources, id_col, text_col, weights, total, seed=seed)
-    taken = mixed.filter("taken > 0").groupBy("draw").agg(F.max("taken").alias("taken"))
-    rows = docs.select(F.struct(docs.drop("taken").columns).alias("doc"), _draw(id_col, text_col, seed).alias("draw"))
-    return rows.join(taken, "draw").select("doc.*", "taken")
+    whole = F.struct(docs.drop("taken").columns)
+    mixed, _ = mix(docs, sources, id_col, text_col, weights, total, seed=seed, carry=whole)
+    return mixed.filter("taken > 0").select("carried.*", "taken")
