@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlake.functions import line_total, round_total
-from orderlake.schema import GOLD_COLUMNS
+from orderlake.schema import DEFAULT_ORDER_DATE, GOLD_COLUMNS
 
 
 def _revenue():
@@ -107,6 +108,23 @@ def approx_line_total_quantiles(gold: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
+def customer_retention(gold: DataFrame) -> DataFrame:
+    """Per month of first orders and number of months later, how many of its customers order.
+
+    A customer's orders shrink to their distinct months before any shuffle, so a customer
+    with very many orders is one small row. Rows without a customer or with the default date
+    of unreadable ones are left out.
+    """
+    dated = gold.where(F.col("customer_id").isNotNull() & (F.col("order_date_clean") != F.lit(DEFAULT_ORDER_DATE).cast("date")))
+    number = F.year("order_date_clean") * 12 + F.month("order_date_clean") - 1
+    months = dated.groupBy("customer_id").agg(F.collect_set(number).alias("months"))
+    each = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    active = each.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return active.select(cohort.alias("cohort"), "months_later", size.alias("customers"), "active")
+
+
 def live_gold_mismatch(live: DataFrame, gold: DataFrame) -> DataFrame:
     """Orders in both outputs whose live total equals no rounded gold line total."""
     usable = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & ~F.isnan("unit_price")

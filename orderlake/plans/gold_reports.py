@@ -57,6 +57,11 @@ def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.approx_line_total_quantiles(_gold(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in later months."""
+    return reports.customer_retention(_gold(spark, data_dir))
+
+
 def live_gold_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose live total matches no rounded line total in gold."""
     return reports.live_gold_mismatch(read_table(spark, data_dir, "live_items"), _gold(spark, data_dir))
@@ -100,6 +105,16 @@ SELECT order_id, SUM(n)::BIGINT AS n_rows, COUNT(*)::BIGINT AS n_versions
 FROM versions GROUP BY order_id HAVING SUM(n) >= 2
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date_clean)::DATE AS month
+    FROM gold_orders WHERE customer_id IS NOT NULL AND order_date_clean <> DATE '1970-01-01'
+), firsts AS (SELECT customer_id, MIN(month) AS cohort FROM months GROUP BY customer_id)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_later,
+       (SELECT COUNT(*) FROM firsts f WHERE f.cohort = o.cohort)::BIGINT AS customers, COUNT(*)::BIGINT AS active
+FROM months JOIN firsts o USING (customer_id) GROUP BY cohort, month
+"""
+
 LIVE_GOLD_MISMATCH_SQL = """
 WITH totals AS (
     SELECT order_id,

@@ -16,6 +16,7 @@ CASES = [
     (gold_reports.revenue_by_customer, gold_reports.REVENUE_BY_CUSTOMER_SQL),
     (gold_reports.gold_duplicate_orders, gold_reports.GOLD_DUPLICATE_ORDERS_SQL),
     (gold_reports.orders_by_status, gold_reports.ORDERS_BY_STATUS_SQL),
+    (gold_reports.customer_retention, gold_reports.CUSTOMER_RETENTION_SQL),
     (export_rows.parse_order_date, export_rows.PARSE_ORDER_DATE_SQL),
     (export_rows.fill_unknown, export_rows.FILL_UNKNOWN_SQL),
     (export_rows.drop_incomplete, export_rows.DROP_INCOMPLETE_SQL),
