@@ -79,13 +79,18 @@ def _batched(rows: Iterator[dict], schema: T.StructType) -> Iterator[pa.RecordBa
         yield _record_batch(buf, arrow)
 
 
-def _messages(batches: Iterator[pa.RecordBatch]):
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after the other: a batch can hold thousands of messages or attachments, which are
+    not all copied to Python objects at once."""
     for batch in batches:
-        cols = batch.to_pydict()
-        dates = cols.get("ingest_date", [None] * batch.num_rows)
-        for uid, day, content in zip(cols["uid"], dates, cols["content"]):
-            if content is not None:
-                yield uid, day, content
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _messages(batches: Iterator[pa.RecordBatch]):
+    for row in _rows(batches):
+        if row["content"] is not None:
+            yield row["uid"], row.get("ingest_date"), row["content"]
 
 
 def _part_rows(batches):
@@ -124,10 +129,8 @@ def _decoded_rows(uid, part_index, ext, payload):
 
 
 def _decode_attachment_rows(batches):
-    for batch in batches:
-        cols = batch.to_pydict()
-        for uid, index, ext, payload in zip(cols["uid"], cols["part_index"], cols["ext"], cols["payload"]):
-            yield from _decoded_rows(uid, index, ext, payload or b"")
+    for row in _rows(batches):
+        yield from _decoded_rows(row["uid"], row["part_index"], row["ext"], row["payload"] or b"")
 
 
 def _decode_message_rows(batches):

@@ -10,6 +10,7 @@ import email
 import email.policy
 import io
 import os
+import tracemalloc
 from email.message import EmailMessage
 
 import pyarrow as pa
@@ -154,3 +155,14 @@ def test_silver_round_trip(spark, messages, scratch):
     want = {(r.uid, r.part_index): bytes(r.payload) for r in mime.extract_attachments(messages).collect()}
     assert got == want
     assert stored.where(F.col("ext") == "parquet").count() == 2
+
+
+def test_messages_of_a_batch_are_copied_one_at_a_time():
+    content = pa.array([b"x" * 100_000] * 500, pa.binary())  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"uid": list(range(500)), "content": content})
+    tracemalloc.start()
+    try:
+        assert sum(len(text) for _uid, _day, text in mime._messages(iter([batch]))) == 50_000_000
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
