@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import email
+import email.headerregistry
 import email.policy
 import io
 import os
@@ -19,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import mail
-from orderlake.sources import mime
+from orderlake.sources import decode, mime
 
 CSV_REORDERED = b'status,order_id,product,quantity,unit_price\r\nshipped,SO-1,"Desk, oak",2,10.50\r\n,SO-2,Lamp,,3\r\n'
 JSON_LINES = b'{"order_id": "SO-3", "quantity": 1, "unit_price": 12.0}\n{"order_id": "SO-4", "quantity": "3"}\n'
@@ -166,3 +167,16 @@ def test_messages_of_a_batch_are_copied_one_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 5_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_each_header_of_a_message_is_parsed_once(monkeypatch):
+    message = EmailMessage()  # made up for the test
+    message.set_content("two exports")
+    for name in ("parsed-once-1.csv", "parsed-once-2.csv"):
+        message.add_attachment(b"order_id", maintype="text", subtype="x-parsed-once", filename=name)
+    content, header, seen = message.as_bytes(), email.headerregistry.ContentDispositionHeader, []
+    parse = header.value_parser
+    monkeypatch.setattr(header, "value_parser", staticmethod(lambda value: seen.append(value) or parse(value)))
+    names = [name for _index, _type, _disposition, name, _part in decode.walk_parts(content)]
+    assert names == [None, None, "parsed-once-1.csv", "parsed-once-2.csv"]
+    assert len(seen) == len(set(seen)) == 2
