@@ -10,7 +10,7 @@ SCHEMA = (
 )
 
 
-@pytest.mark.parametrize("job", ["live_order_stream", "reconcile_stream"])
+@pytest.mark.parametrize("job", ["live_order_stream", "reconcile_stream", "revenue_by_day_stream"])
 def test_state_is_kept_outside_the_heap(spark, tmp_path, job):
     source, log, checkpoint = (str(tmp_path / name) for name in ("rows", "log", "checkpoint"))
     order = ("a", "c", "cup", "k", "2", "5", "2025-01-01", "new", None, 1, 0, "json", SCHEMA.replace(" string", "").split(", ")[:8])
