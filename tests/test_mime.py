@@ -180,3 +180,22 @@ def test_each_header_of_a_message_is_parsed_once(monkeypatch):
     names = [name for _index, _type, _disposition, name, _part in decode.walk_parts(content)]
     assert names == [None, None, "parsed-once-1.csv", "parsed-once-2.csv"]
     assert len(seen) == len(set(seen)) == 2
+
+
+def _parquet_file(names) -> bytes:
+    table = pa.Table.from_arrays([pa.array(["7"]) for _ in names], names=names)
+    pq.write_table(table, out := io.BytesIO())
+    return out.getvalue()
+
+
+def test_parquet_attachment_is_not_opened_as_a_dataset(monkeypatch):
+    payload = _parquet_file(["order_id", "note"])
+    monkeypatch.setattr(pq, "read_table", None)
+    columns, rows, error = decode.decode_payload("parquet", payload)
+    assert (columns, rows[0]["order_id"], error) == (["order_id", "note"], "7", None)
+
+
+def test_parquet_attachment_with_a_repeated_column_fails():
+    for names in (["order_id", "order_id"], ["order_id", "note", "note"]):
+        columns, rows, error = decode.decode_payload("parquet", _parquet_file(names))
+        assert (columns, rows) == ([], []) and "Multiple matches" in error
